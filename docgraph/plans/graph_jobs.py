@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docgraph.operators import graph_stats
 from docgraph.plans.product_graph import ProductGraph
-from docgraph.schema import FEEDS, RELATED_LISTS
+from docgraph.schema import FEEDS
 from docgraph.sources.decode import decode_messages, rejected
 from docgraph.sources.messages import read_messages
 
@@ -134,9 +134,32 @@ def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct products linked to each category by belongs_in_category edges."""
-    edges = ProductGraph(spark, data_dir).belongs_in_category()
-    return graph_stats.in_degree_by_key(edges, "Category", "category", "items")
-
-
-def related_lists() -> tuple[str, ...]:
-    return RELATED_LISTS
+    return category_counts(ProductGraph(spark, data_dir))
+
+
+def category_counts(graph: ProductGraph) -> DataFrame:
+    """Products per category over a graph's belongs_in_category edges."""
+    return graph_stats.in_degree_by_key(graph.belongs_in_category(), "Category", "category", "items")
+
+
+def full_graph_counts(graph: ProductGraph, labels) -> DataFrame:
+    """Distinct elements per label of the full profile of a graph."""
+    frames = {
+        "Item": lambda: graph.full_items(),
+        "Category": lambda: graph.full_categories(),
+        "Customer": lambda: graph.customers(),
+        "Question": lambda: graph.question_vertices(),
+        "belongs_in_category": lambda: graph.belongs_in_category(),
+        "viewed_with": lambda: graph.related("also_viewed"),
+        "also_bought": lambda: graph.related("also_bought"),
+        "purchased_with": lambda: graph.related("bought_together"),
+        "bought_after_viewing": lambda: graph.related("buy_after_viewing"),
+        "has_salesRank": lambda: graph.has_sales_rank(),
+        "reviewed": lambda: graph.reviewed(),
+    }
+    out = None
+    for label in labels:
+        counted = frames[label]().agg(F.count(F.lit(1)).alias("elements")).select(
+            F.lit(label).alias("label"), "elements")
+        out = counted if out is None else out.unionByName(counted)
+    return out

@@ -25,13 +25,26 @@ EDGE_COLUMNS = ["src", "dst", "label"]
 class ProductGraph:
     """Vertices and edges of the product graph derived from decoded message feeds."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None,
+                 messages: dict[str, DataFrame] | None = None):
+        """Read the feeds from the message tables in ``data_dir``, or take them from
+        ``messages`` (topic name to a DataFrame with the message columns)."""
         self.spark = spark
         self.data_dir = data_dir
+        self._messages = dict(messages or {})
+
+    @classmethod
+    def of_messages(cls, spark: SparkSession, **messages: DataFrame) -> "ProductGraph":
+        return cls(spark, None, messages)
 
     # -- feeds ---------------------------------------------------------------------------------
     def messages(self, topic: str, distinct: bool = False) -> DataFrame:
-        df = read_messages(self.spark, self.data_dir, topic)
+        if topic in self._messages:
+            df = self._messages[topic]
+        elif self.data_dir is not None:
+            df = read_messages(self.spark, self.data_dir, topic)
+        else:
+            raise ValueError(f"no messages for topic {topic!r}")
         return distinct_messages(df) if distinct else df
 
     def records(self, topic: str, distinct: bool = False) -> DataFrame:

@@ -71,3 +71,11 @@ def ensure_dir(path: str) -> None:
     """Create a local folder; remote stores need no folders before a write."""
     if is_local_path(path):
         os.makedirs(local_fs_path(path), exist_ok=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever filesystem the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
