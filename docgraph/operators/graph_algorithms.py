@@ -18,8 +18,16 @@ CHECKPOINT_EVERY = 4
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    The rows are persisted first: writing a checkpoint computes its input once more, and the
+    input of a round is a whole chain of joins.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()
+    written = df.checkpoint(eager=True)
+    df.unpersist()
+    return written
 
 
 def undirected_simple(edges: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = (stepped.join(parent, "label", "left")
                   .select("id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
         jumped = _cut(jumped) if round_no % CHECKPOINT_EVERY == 0 else jumped.persist()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        changed = jumped.agg(F.count(F.when(F.col("label") != F.col("old"), 1))).first()[0]
         labels.unpersist()
         labels = jumped.drop("old")
         if changed == 0:
@@ -157,7 +165,7 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -
         updated = (labels.join(chosen, "id", "left")
                    .select("id", F.coalesce("new", "label").alias("label"), F.col("label").alias("old")))
         updated = _cut(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
+        changed = updated.agg(F.count(F.when(F.col("label") != F.col("old"), 1))).first()[0]
         labels.unpersist()
         labels = updated.drop("old")
         if changed == 0:

@@ -124,8 +124,9 @@ class FeedLoad:
                 query.stop()
         if query.exception() is not None:
             raise query.exception()
-        self.loader.snapshot("Final", -2, self.labels)
-        return self.store.element_counts(self.labels)
+        counts = self.loader.snapshot("Final", -2, self.labels)
+        return self.spark.createDataFrame([(label, counts.get(label, 0)) for label in self.labels],
+                                          "label string, elements bigint")
 
     def _wait_until_idle(self, query, feeds, timeout_seconds) -> None:
         idle = {feed: 0 for feed in feeds}

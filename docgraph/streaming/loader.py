@@ -18,6 +18,7 @@ Profiles:
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -58,12 +59,24 @@ class PhaseLog:
                           float(seconds) if seconds is not None else None, rows, vertices_total,
                           edges_total, self.rate_limit, datetime.now(timezone.utc)))
 
+    def extend(self, other: "PhaseLog") -> None:
+        for row in other.rows:
+            self.rows.append((row[0], row[1], len(self.rows)) + tuple(row[3:]))
+
+
+def _run_together(tasks, parallel: bool = True):
+    """Run independent Spark writes as concurrent jobs; results in task order."""
+    if len(tasks) == 1 or not parallel:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
 
 class GraphLoader:
     """Loads message batches of the three feeds into a :class:`GraphStore`."""
 
     def __init__(self, store: GraphStore, run_id: str, profile: str = "core",
-                 rate_limit: int | None = None):
+                 rate_limit: int | None = None, parallel_writes: bool = True):
         if profile not in PROFILES:
             raise ValueError(f"unknown profile {profile!r}")
         self.store = store
@@ -71,15 +84,28 @@ class GraphLoader:
         self.run_id = run_id
         self.profile = profile
         self.rate_limit = rate_limit
+        self.parallel_writes = parallel_writes
 
     # -- phases --------------------------------------------------------------------------------
     def _write(self, log: PhaseLog, feed: str, phase: str, kind: str, table: str,
                rows: DataFrame) -> None:
-        obs = Observation()
-        started = time.perf_counter()
-        self.store.write_batch(table, rows.observe(obs, F.count(F.lit(1)).alias("rows")),
-                               self.run_id, log.batch_id, feed)
-        log.add(feed, phase, kind, time.perf_counter() - started, obs.get["rows"])
+        self._write_group(log, feed, [(phase, kind, table, rows)])
+
+    def _write_group(self, log: PhaseLog, feed: str, writes: list[tuple]) -> None:
+        """Write several tables of one batch concurrently; log a phase row for each, in order."""
+
+        def task(phase, kind, table, rows):
+            def run():
+                obs = Observation()
+                started = time.perf_counter()
+                self.store.write_batch(table, rows.observe(obs, F.count(F.lit(1)).alias("rows")),
+                                       self.run_id, log.batch_id, feed)
+                return phase, kind, time.perf_counter() - started, obs.get["rows"]
+            return run
+
+        for phase, kind, seconds, count in _run_together([task(*w) for w in writes],
+                                                         self.parallel_writes):
+            log.add(feed, phase, kind, seconds, count)
 
     def _decode(self, log: PhaseLog, feed_name: str, messages: DataFrame) -> DataFrame:
         """Decode a feed's messages; write its rejects; return persisted valid records."""
@@ -103,8 +129,6 @@ class GraphLoader:
         targets = targets.select(F.explode("t").alias("key")).where(F.col("key").isNotNull()).distinct()
         stubs = conform("Item", targets.select(element_id("Item", "key").alias("id"), "key",
                                                F.lit(False).alias("described")))
-        self._write(log, "metadata", "Item vertices", "vertex", "Item", described.unionByName(stubs))
-
         paths = meta.select("asin", "seq", F.explode("categories").alias("path"))
         names = paths.select("asin", F.explode("path").alias("name")).where(F.col("name").isNotNull())
         category_keys = names.select("name")
@@ -112,37 +136,39 @@ class GraphLoader:
             category_keys = category_keys.unionByName(
                 meta.select(F.explode(F.map_keys("salesRank")).alias("name")))
         categories = vertex_rows(category_keys, "Category", F.col("name"), {})
-        self._write(log, "metadata", "Category vertices", "vertex", "Category", categories)
-
-        belongs = edge_rows(names, "belongs_in_category", element_id("Item", "asin"),
-                            element_id("Category", "name"))
-        self._write(log, "metadata", "belongs_in_category edges", "edge", "belongs_in_category", belongs)
-
+        # Vertices first, then the edges that use them; tables within each step are independent.
+        self._write_group(log, "metadata", [
+            ("Item vertices", "vertex", "Item", described.unionByName(stubs)),
+            ("Category vertices", "vertex", "Category", categories)])
+
+        edge_writes = [("belongs_in_category edges", "edge", "belongs_in_category",
+                        edge_rows(names, "belongs_in_category", element_id("Item", "asin"),
+                                  element_id("Category", "name")))]
         for list_name in lists:
             label = RELATED_LIST_LABELS[list_name]
             pairs = (meta.select("asin", "seq", F.explode(f"related.{list_name}").alias("target"))
                      .where(F.col("target").isNotNull()))
             edges = edge_rows(pairs, label, element_id("Item", "asin"), element_id("Item", "target"))
-            self._write(log, "metadata", f"{label} edges", "edge", label, edges)
-
+            edge_writes.append((f"{label} edges", "edge", label, edges))
         if full:
             ranks = meta.select("asin", "seq", F.explode("salesRank").alias("category", "rank"))
             fits = F.col("rank").between(-(1 << 31), (1 << 31) - 1)
             edges = edge_rows(ranks, "has_salesRank", element_id("Item", "asin"),
                               element_id("Category", "category"),
                               {"rank": F.when(fits, F.col("rank").cast("int"))})
-            self._write(log, "metadata", "has_salesRank edges", "edge", "has_salesRank", edges)
+            edge_writes.append(("has_salesRank edges", "edge", "has_salesRank", edges))
+        self._write_group(log, "metadata", edge_writes)
 
     def _reviews(self, log: PhaseLog, reviews: DataFrame) -> None:
         customers = vertex_rows(reviews, "Customer", F.col("reviewerID"),
                                 {"name": F.col("reviewerName")})
-        self._write(log, "reviews", "Customer vertices", "vertex", "Customer", customers)
+        vertex_writes = [("Customer vertices", "vertex", "Customer", customers)]
         src, dst = element_id("Customer", "reviewerID"), element_id("Item", "asin")
         if self.profile == "full":
             reviewed_items = conform("Item", reviews.select(F.col("asin").alias("key")).distinct()
                                      .select(element_id("Item", "key").alias("id"), "key",
                                              F.lit(False).alias("described")))
-            self._write(log, "reviews", "Item vertices", "vertex", "Item", reviewed_items)
+            vertex_writes.append(("Item vertices", "vertex", "Item", reviewed_items))
             props = {"rating": F.col("overall"), "summary": F.col("summary"),
                      "reviewText": F.col("reviewText"),
                      "timestamp": seconds_to_timestamp("unixReviewTime"),
@@ -151,6 +177,7 @@ class GraphLoader:
             edges = edge_rows(reviews, "reviewed", src, dst, props)
         else:
             edges = edge_rows(reviews, "reviewed", src, dst)
+        self._write_group(log, "reviews", vertex_writes)
         self._write(log, "reviews", "reviewed edges", "edge", "reviewed", edges)
 
     def _questions(self, log: PhaseLog, questions: DataFrame) -> None:
@@ -173,17 +200,21 @@ class GraphLoader:
         try:
             present = {r["topic"]: r["n"] for r in
                        batch.groupBy("topic").agg(F.count(F.lit(1)).alias("n")).collect()}
-            for feed in self.feeds():
-                if not present.get(feed):
-                    continue
-                valid = self._decode(log, feed, batch.where(F.col("topic") == feed))
-                cached.append(valid)
-                if feed == "metadata":
-                    self._metadata(log, valid)
-                elif feed == "reviews":
-                    self._reviews(log, valid)
-                else:
-                    self._questions(log, valid)
+
+            def load_feed(feed):
+                def run():
+                    feed_log = PhaseLog(self.run_id, batch_id, self.rate_limit)
+                    valid = self._decode(feed_log, feed, batch.where(F.col("topic") == feed))
+                    cached.append(valid)
+                    {"metadata": self._metadata, "reviews": self._reviews,
+                     "questions": self._questions}[feed](feed_log, valid)
+                    return feed_log
+                return run
+
+            # Feeds share no element that one writes and another reads, so they load together.
+            feeds = [f for f in self.feeds() if present.get(f)]
+            for feed_log in _run_together([load_feed(f) for f in feeds], self.parallel_writes):
+                log.extend(feed_log)
             self.write_log(log)
             return log.rows
         finally:
@@ -194,12 +225,12 @@ class GraphLoader:
         rows = self.spark.createDataFrame(log.rows, LOAD_LOG_SCHEMA)
         self.store.write_batch(LOAD_LOG_TABLE, rows.coalesce(1), self.run_id, log.batch_id, "log")
 
-    def snapshot(self, phase: str, batch_id: int, labels) -> tuple[int, int]:
-        """Count the resolved graph and log a snapshot row (Start or Final)."""
+    def snapshot(self, phase: str, batch_id: int, labels) -> dict[str, int]:
+        """Count the resolved graph, log a snapshot row (Start or Final); elements per label."""
         counts = {r["label"]: r["elements"] for r in self.store.element_counts(labels).collect()}
         vertices = sum(n for label, n in counts.items() if GRAPH_LABELS[label].kind == "vertex")
         edges = sum(n for label, n in counts.items() if GRAPH_LABELS[label].kind == "edge")
         log = PhaseLog(self.run_id, batch_id, self.rate_limit)
         log.add(None, phase, "snapshot", None, None, vertices, edges)
         self.write_log(log)
-        return vertices, edges
+        return counts
