@@ -9,6 +9,10 @@ A message is checked once, in this order:
 Valid records carry the declared fields (absent fields null); rejected messages keep their value
 as received. Decoding is a single ``from_json`` per message against the declared schema; a second,
 all-text parse runs only for messages the first one flagged, to tell bad syntax from bad types.
+
+The parse runs inside a one-row generator. Without that boundary the optimizer pushes filters
+on the decoded fields (such as "valid records only") below the projection by copying the parse
+expression into the filter, and every document is parsed again for each reference.
 """
 
 from __future__ import annotations
@@ -65,7 +69,8 @@ def decode_messages(messages: DataFrame, feed: FeedSpec) -> DataFrame:
         .when(key_missing, F.lit("missing_key"))
     )
     message_cols = [c for c in messages.columns if c != "_doc"]
-    return (messages.withColumn("_doc", strict)
+    parsed = messages.select(*message_cols, F.inline(F.array(F.struct(strict.alias("_doc")))))
+    return (parsed
             .select(*message_cols,
                     *[F.col(f"_doc.{f.name}").alias(f.name) for f in feed.schema.fields],
                     reason.alias("reason")))
