@@ -59,11 +59,29 @@ def related_targets(metadata: DataFrame, lists=CORE_RELATED_LISTS) -> DataFrame:
             .where(F.col("target").isNotNull()))
 
 
+def item_keys(metadata: DataFrame, lists=CORE_RELATED_LISTS) -> DataFrame:
+    """Every Item key with ``described``: true if a valid record has it, false for a key only
+    named in the related ``lists``.
+
+    One pass over the records and one grouped aggregate: each record contributes its own key
+    and its targets, and the flags are combined per key, so no join is needed and a hub named
+    by many products is combined map-side.
+    """
+    def flagged(col, described: bool):
+        return F.struct(col.alias("key"), F.lit(described).alias("described"))
+
+    targets = F.concat(*[F.coalesce(F.col(f"related.{n}"), F.array().cast("array<string>"))
+                         for n in lists])
+    rows = metadata.select(F.explode(F.concat(
+        F.array(flagged(F.col("asin"), True)),
+        F.transform(targets, lambda t: flagged(t, False)))).alias("k"))
+    return (rows.select("k.key", "k.described").where(F.col("key").isNotNull())
+            .groupBy("key").agg(F.max("described").alias("described")))
+
+
 def item_stub_keys(metadata: DataFrame, lists=CORE_RELATED_LISTS) -> DataFrame:
     """Distinct related-list targets (of ``lists``) that no valid record describes: column ``key``."""
-    targets = related_targets(metadata, lists).select(F.col("target").alias("key")).distinct()
-    described = described_keys(metadata).select(F.col("asin").alias("key"))
-    return targets.join(described, "key", "left_anti")
+    return item_keys(metadata, lists).where(~F.col("described")).select("key")
 
 
 def item_stub_vertices(metadata: DataFrame, lists=CORE_RELATED_LISTS) -> DataFrame:

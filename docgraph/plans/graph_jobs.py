@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docgraph.operators import graph_stats
 from docgraph.plans.product_graph import ProductGraph
-from docgraph.schema import FEEDS
+from docgraph.schema import FEEDS, METADATA_EDGE_LABELS, REVIEW_EDGE_LABELS
 from docgraph.sources.decode import decode_messages, rejected
 from docgraph.sources.messages import read_messages
 
@@ -116,20 +116,18 @@ def edges_reviewed_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex and edge of the core graph: element, label, id, src, dst."""
-    g = ProductGraph(spark, data_dir)
-    return graph_stats.scan(g.core_vertices(), g.core_edges())
+    return graph_stats.scan_elements(ProductGraph(spark, data_dir).core_elements())
 
 
 def graph_element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices and edges of the core graph per label, with subtotals and a grand total."""
-    g = ProductGraph(spark, data_dir)
-    return graph_stats.element_counts(g.core_vertices(), g.core_edges())
+    return graph_stats.element_counts_of(ProductGraph(spark, data_dir).core_elements())
 
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edge label: edges, and those whose source or target vertex is missing."""
-    g = ProductGraph(spark, data_dir)
-    return graph_stats.missing_endpoints(g.core_vertices(), g.core_edges())
+    return graph_stats.missing_endpoints_of(ProductGraph(spark, data_dir).core_elements(),
+                                            METADATA_EDGE_LABELS + REVIEW_EDGE_LABELS)
 
 
 def category_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ VERTEX_COLUMNS = ["id", "key"]
 EDGE_COLUMNS = ["src", "dst", "label"]
 
 
+def _edge_to_item(el, label, src):
+    """Element builder for an Item-to-Item edge towards a target key."""
+    return lambda t: el("edge", label, src, F.concat(F.lit("Item:"), t))
+
+
 class ProductGraph:
     """Vertices and edges of the product graph derived from decoded message feeds."""
 
@@ -79,7 +84,8 @@ class ProductGraph:
 
     def core_items(self) -> DataFrame:
         """Described Items and related-target stubs: id, key."""
-        return self.items().select(*VERTEX_COLUMNS).unionByName(self.item_stubs())
+        keys = V.item_keys(self.metadata, CORE_RELATED_LISTS)
+        return keys.select(F.concat(F.lit("Item:"), "key").alias("id"), "key")
 
     def full_items(self) -> DataFrame:
         """Items of the full profile: described, stubs of all four lists, reviewed products."""
@@ -125,15 +131,44 @@ class ProductGraph:
         return E.related_edges_all(self.metadata, lists)
 
     # -- whole graph -----------------------------------------------------------------------------
+    def core_elements(self) -> DataFrame:
+        """Every core element once: kind ('vertex' or 'edge'), label, a (id or src), b (dst).
+
+        Built from one pass over each feed's records: every record emits all the elements it
+        implies (its Item, its targets' Items, its Categories and its edges; or its Customer and
+        reviewed edge) as rows of one generator, and a single distinct removes repeats.
+        """
+        def el(kind, label, a, b=None):
+            return F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("label"), a.alias("a"),
+                            (b if b is not None else F.lit(None).cast("string")).alias("b"))
+
+        asin_id = F.concat(F.lit("Item:"), F.col("asin"))
+        names = F.flatten(F.transform(F.coalesce(F.col("categories"),
+                                                 F.array().cast("array<array<string>>")),
+                                      lambda path: F.coalesce(path, F.array().cast("array<string>"))))
+        parts = [F.array(el("vertex", "Item", asin_id)),
+                 F.transform(names, lambda n: el("vertex", "Category", F.concat(F.lit("Category:"), n))),
+                 F.transform(names, lambda n: el("edge", "belongs_in_category", asin_id,
+                                                 F.concat(F.lit("Category:"), n)))]
+        for list_name in CORE_RELATED_LISTS:
+            targets = F.coalesce(F.col(f"related.{list_name}"), F.array().cast("array<string>"))
+            label = {"also_viewed": "viewed_with", "also_bought": "also_bought",
+                     "bought_together": "purchased_with"}[list_name]
+            parts.append(F.transform(targets, lambda t: el("vertex", "Item", F.concat(F.lit("Item:"), t))))
+            parts.append(F.transform(targets, _edge_to_item(el, label, asin_id)))
+        meta_rows = self.metadata.select(F.explode(F.concat(*parts)).alias("e"))
+        review_rows = self.reviews.select(F.explode(F.array(
+            el("vertex", "Customer", F.concat(F.lit("Customer:"), F.col("reviewerID"))),
+            el("edge", "reviewed", F.concat(F.lit("Customer:"), F.col("reviewerID")), asin_id))).alias("e"))
+        rows = meta_rows.unionByName(review_rows).select("e.*")
+        return rows.where(F.col("a").isNotNull() & ((F.col("kind") == "vertex") | F.col("b").isNotNull())).distinct()
+
     def core_vertices(self) -> DataFrame:
-        """id, key, label of every core vertex."""
-        return (self.core_items().withColumn("label", F.lit("Item"))
-                .unionByName(self.categories().withColumn("label", F.lit("Category")))
-                .unionByName(self.customers().select(*VERTEX_COLUMNS)
-                             .withColumn("label", F.lit("Customer"))))
+        """id, label of every core vertex."""
+        return (self.core_elements().where(F.col("kind") == "vertex")
+                .select(F.col("a").alias("id"), "label"))
 
     def core_edges(self) -> DataFrame:
         """src, dst, label of every core edge."""
-        return (self.belongs_in_category()
-                .unionByName(self.item_to_item(CORE_RELATED_LISTS))
-                .unionByName(self.reviewed()))
+        return (self.core_elements().where(F.col("kind") == "edge")
+                .select(F.col("a").alias("src"), F.col("b").alias("dst"), "label"))
