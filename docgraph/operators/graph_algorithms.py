@@ -17,6 +17,15 @@ from docgraph.session import checkpoint_root
 CHECKPOINT_EVERY = 4
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Hash-partition by ``key``; tables partitioned alike join without another shuffle."""
+    return df.repartition(partitions, key)
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 
@@ -44,9 +53,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     shortens label chains, so the number of rounds grows with the logarithm of the diameter
     rather than with the diameter itself.
     """
-    adj = undirected_simple(edges).persist()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct()
-    labels = _cut(labels)
+    parts = _partitions(vertices)
+    adj = _cut(_by_key(undirected_simple(edges), "src", parts))
+    labels = _cut(_by_key(vertices.select("id", F.col("id").alias("label")).distinct(), "id", parts))
     for round_no in range(1, max_rounds + 1):
         from_neighbours = (adj.join(labels.withColumnRenamed("id", "src"), "src")
                            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("n_label")))
@@ -56,13 +65,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = (stepped.join(parent, "label", "left")
                   .select("id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        jumped = _by_key(jumped, "id", parts)
         jumped = _cut(jumped) if round_no % CHECKPOINT_EVERY == 0 else jumped.persist()
         changed = jumped.agg(F.count(F.when(F.col("label") != F.col("old"), 1))).first()[0]
         labels.unpersist()
         labels = jumped.drop("old")
         if changed == 0:
             break
-    adj.unpersist()
     return labels.withColumnRenamed("label", "component")
 
 
@@ -74,14 +83,16 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     (1 - d) / N + d * (incoming + dangling mass / N). Stops when the L1 change of a round is
     below ``tolerance``.
     """
-    spark = vertices.sparkSession
+    parts = _partitions(vertices)
     ids = vertices.select("id").distinct().persist()
     n = ids.count()
-    e = edges.select("src", "dst").distinct()
+    # Edges are partitioned by source once; every round moves only one row per vertex to them.
+    e = _cut(_by_key(edges.select("src", "dst").distinct(), "src", parts))
     out_deg = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
-    nodes = _cut(ids.join(out_deg, "id", "left").select("id", F.coalesce("deg", F.lit(0)).alias("deg"))
-                 .withColumn("rank", F.lit(1.0 / n)))
-    e = _cut(e)
+    nodes = _cut(_by_key(ids.join(out_deg, "id", "left")
+                         .select("id", F.coalesce("deg", F.lit(0)).alias("deg"))
+                         .withColumn("rank", F.lit(1.0 / n)), "id", parts))
+    ids.unpersist()
     for round_no in range(1, max_rounds + 1):
         shares = nodes.where(F.col("deg") > 0).select(
             F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
@@ -93,14 +104,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                            (F.lit((1 - damping) / n)
                             + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + dangling / F.lit(n)))
                            .alias("rank")))
+        updated = _by_key(updated, "id", parts)
         updated = _cut(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
         delta = updated.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         nodes.unpersist()
         nodes = updated.drop("old")
         if delta < tolerance:
             break
-    ids.unpersist()
-    del spark
     return nodes.select("id", "rank")
 
 
