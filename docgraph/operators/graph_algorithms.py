@@ -93,20 +93,23 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                          .select("id", F.coalesce("deg", F.lit(0)).alias("deg"))
                          .withColumn("rank", F.lit(1.0 / n)), "id", parts))
     ids.unpersist()
+    # The dangling mass of a round and the change it made are read in one aggregate.
+    dangling = nodes.agg(F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0))).first()[0]
     for round_no in range(1, max_rounds + 1):
         shares = nodes.where(F.col("deg") > 0).select(
             F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
         sent = (e.join(shares, "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("incoming")))
-        dangling = nodes.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         updated = (nodes.join(sent, "id", "left")
                    .select("id", "deg", F.col("rank").alias("old"),
                            (F.lit((1 - damping) / n)
-                            + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + dangling / F.lit(n)))
+                            + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + F.lit(dangling / n)))
                            .alias("rank")))
         updated = _by_key(updated, "id", parts)
         updated = _cut(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
-        delta = updated.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        delta, dangling = updated.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0))).first()
         nodes.unpersist()
         nodes = updated.drop("old")
         if delta < tolerance:
@@ -165,8 +168,9 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -
     label); a vertex without neighbours keeps its own. Neighbour labels are counted per
     (vertex, label) before the choice, so a hub's choice reads one row per distinct label.
     """
-    adj = _cut(undirected_simple(edges))
-    labels = _cut(vertices.select("id", F.col("id").alias("label")).distinct())
+    parts = _partitions(vertices)
+    adj = _cut(_by_key(undirected_simple(edges), "src", parts))
+    labels = _cut(_by_key(vertices.select("id", F.col("id").alias("label")).distinct(), "id", parts))
     for round_no in range(1, rounds + 1):
         counted = (adj.join(labels.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id"), "label").agg(F.count(F.lit(1)).alias("n")))
@@ -174,6 +178,7 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -
             F.min_by("label", F.struct((-F.col("n")).alias("n"), F.col("label").alias("l"))).alias("new"))
         updated = (labels.join(chosen, "id", "left")
                    .select("id", F.coalesce("new", "label").alias("label"), F.col("label").alias("old")))
+        updated = _by_key(updated, "id", parts)
         updated = _cut(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
         changed = updated.agg(F.count(F.when(F.col("label") != F.col("old"), 1))).first()[0]
         labels.unpersist()
