@@ -75,3 +75,31 @@ def test_sample_per_group_is_uniform_sized_and_reproducible(spark):
     per = Counter(r["g"] for r in a)
     assert all(per[f"g{g}"] == min(g, 5) for g in range(1, 20))
     assert len(set(a)) == len(a)
+
+
+def test_change_log_across_offset_blocks(spark):
+    from docgraph.operators.changes import change_log
+    rng = random.Random(8)
+    rows = []
+    for offset in range(300):
+        key = "hot" if rng.random() < 0.6 else f"k{rng.randint(0, 4)}"
+        value = rng.choice([None, "a", "b", "b "])
+        rows.append((key, rng.randint(0, 1), offset, value))
+    df = spark.createDataFrame(rows, "key string, partition int, offset long, v string")
+    got = sorted(change_log(df, "key", "v", "old", "new", block=7).collect())
+    last, expected = {}, []
+    for key, part, offset, value in sorted(rows, key=lambda r: (r[2], r[1])):
+        if value is None:
+            continue
+        if last.get(key) != value:
+            expected.append((key, part, offset, last.get(key), value))
+        last[key] = value
+    assert [tuple(r) for r in got] == sorted(expected)
+
+
+def test_dense_index_numbers_keys_from_zero(spark):
+    from docgraph.operators.learning import index_keys
+    df = spark.createDataFrame([(f"u{i % 97}",) for i in range(1000)], "user string").repartition(7)
+    got = index_keys(df, "user", "idx").collect()
+    assert sorted(r["idx"] for r in got) == list(range(97))
+    assert len({r["user"] for r in got}) == 97
