@@ -102,6 +102,19 @@ class GraphStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, labels) -> "GraphStore":
+        """A new, empty graph: one typed, empty table per label.
+
+        An existing graph is never reset in place; a fresh graph gets a fresh root.
+        """
+        if path_exists(spark, root):
+            raise FileExistsError(f"a graph already exists at {root}")
+        store = cls(spark, root)
+        for label in labels:
+            store.write_batch(label, spark.createDataFrame([], table_schema(label)), "created", 0)
+        return store
+
     def table_path(self, label: str) -> str:
         return f"{self.root}/{label}"
 

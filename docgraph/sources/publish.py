@@ -24,11 +24,25 @@ def clean_metadata_messages(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", F.col("asin").alias("key"), value.alias("value"))
 
 
-def write_topic(messages: DataFrame, folder: str) -> None:
-    """Append messages (topic, partition, offset, key, value ...) to a Parquet topic folder,
-    one folder per source partition so a partition's messages stay together and in order."""
-    (messages.repartition("partition").sortWithinPartitions("partition", "offset")
-     .write.mode("append").partitionBy("partition").parquet(folder))
+def write_topic(messages: DataFrame, folder: str, partitions: int | None = None) -> None:
+    """Append keyed messages (partition, offset, key, value) to a Parquet topic folder.
+
+    Like a keyed topic, messages are spread by a hash of the key, so every message of one key
+    lands in the same output partition, sorted by its source order (offset, partition).
+    """
+    n = partitions or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (messages.repartition(n, "key").sortWithinPartitions("key", "offset", "partition")
+     .write.mode("append").parquet(folder))
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send keyed messages (key, value) to a Kafka topic (needs the Kafka connector).
+
+    Kafka's partitioner keeps the messages of one key in one partition and in send order.
+    """
+    (messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic).save())
 
 
 def publish_in_blocks(messages: DataFrame, folder: str, records_per_file: int) -> None:

@@ -66,7 +66,7 @@ class PhaseLog:
 
 def _run_together(tasks, parallel: bool = True):
     """Run independent Spark writes as concurrent jobs; results in task order."""
-    if len(tasks) == 1 or not parallel:
+    if len(tasks) <= 1 or not parallel:
         return [task() for task in tasks]
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
@@ -76,7 +76,8 @@ class GraphLoader:
     """Loads message batches of the three feeds into a :class:`GraphStore`."""
 
     def __init__(self, store: GraphStore, run_id: str, profile: str = "core",
-                 rate_limit: int | None = None, parallel_writes: bool = True):
+                 rate_limit: int | None = None, parallel_writes: bool = True,
+                 decode_partitions: int | None = None):
         if profile not in PROFILES:
             raise ValueError(f"unknown profile {profile!r}")
         self.store = store
@@ -85,6 +86,9 @@ class GraphLoader:
         self.profile = profile
         self.rate_limit = rate_limit
         self.parallel_writes = parallel_writes
+        # A topic with few partitions hands over few, large input partitions; spreading the
+        # raw messages round-robin first lets every core decode.
+        self.decode_partitions = decode_partitions
 
     # -- phases --------------------------------------------------------------------------------
     def _write(self, log: PhaseLog, feed: str, phase: str, kind: str, table: str,
@@ -195,6 +199,8 @@ class GraphLoader:
     def load_batch(self, messages: DataFrame, batch_id: int) -> list[tuple]:
         """Load one batch (any mix of topics); returns the phase rows written to the load log."""
         log = PhaseLog(self.run_id, batch_id, self.rate_limit)
+        if self.decode_partitions:
+            messages = messages.repartition(self.decode_partitions)
         batch = distinct_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
         cached = [batch]
         try:

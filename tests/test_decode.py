@@ -118,3 +118,20 @@ def test_decoder_plan_has_no_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert df.where(F.col("reason").isNull()).count() == 1
+
+
+def test_clean_records_parse_back_to_the_source_records(spark):
+    from docgraph.sources.decode import valid_records
+    from docgraph.sources.publish import clean_metadata_messages
+    values = [
+        r"{'asin': '01', 'title': 'caf\xe9', 'price': 5, 'salesRank': {}, 'categories': [[]]}",
+        r"{'asin': '02', 'related': {'also_bought': ['a', 'a']}, 'brand': 'It\'s'}",
+        r"{'asin': '03', 'description': 'line\nbreak \U0001F44D'}",
+    ]
+    records = valid_records(make_messages(spark, "metadata", values), METADATA_FEED)
+    got = {r["offset"]: (r["key"], json.loads(r["value"])) for r in clean_metadata_messages(records).collect()}
+    for offset, value in enumerate(values):
+        source = ast.literal_eval(value)
+        key, back = got[offset]
+        assert key == source["asin"]
+        assert back == {k: (float(v) if k == "price" else v) for k, v in source.items()}

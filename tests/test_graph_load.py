@@ -125,3 +125,11 @@ def test_store_equals_pure_projection(spark, scratch):
         sorted(g.reviewed().select("src", "dst").collect())
     assert sorted(store.vertices("Customer").select("id", "name").collect()) == \
         sorted(g.customers().select("id", "name").collect())
+
+
+def test_create_empty_graph_and_refuse_reset(spark, scratch):
+    store = GraphStore.create(spark, f"{scratch}/g", FULL_LABELS)
+    assert all(v == 0 for v in _counts(store.element_counts(FULL_LABELS)).values())
+    assert store.vertices("Item").columns[:3] == ["id", "key", "title"]
+    with pytest.raises(FileExistsError):
+        GraphStore.create(spark, f"{scratch}/g", FULL_LABELS)
