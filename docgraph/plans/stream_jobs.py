@@ -14,7 +14,8 @@ from docgraph.schema import FEEDS, RELATED_LIST_LABELS, CORE_RELATED_LISTS
 from docgraph.session import scratch_path
 from docgraph.sources.decode import decode_messages, document_text
 from docgraph.sources.messages import TOPIC_TABLES, read_messages
-from docgraph.sources.publish import clean_metadata_messages, write_topic
+from docgraph.sources.publish import clean_metadata_messages, publish_in_arrival_order, write_topic
+from docgraph.streaming.job import message_file_stream
 from docgraph.streaming import stateful
 
 
@@ -55,9 +56,18 @@ def stream_item_review_counts(spark: SparkSession, data_dir: str, retention: str
 
 
 def stream_daily_review_windows(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:
-    """Daily review counts per product from closed event-time windows (late reviews dropped)."""
+    """Daily review counts per product from closed event-time windows.
+
+    The review backlog is replayed in arrival order, a range of offsets per micro-batch, so
+    the watermark advances as newer reviews arrive: a day's window is emitted once the
+    watermark passes it, and a review arriving after its day closed is dropped.
+    """
     root = scratch_path(spark, "daily_windows")
-    query = (stateful.daily_review_windows(topic_stream(spark, data_dir, "reviews"), lateness)
+    backlog = f"{root}/_backlog"
+    files_per_block = publish_in_arrival_order(
+        spark.read.parquet(f"{data_dir.rstrip('/')}/{TOPIC_TABLES['reviews']}.parquet"), backlog)
+    stream = message_file_stream(spark, backlog, max_files_per_trigger=max(files_per_block, 1))
+    query = (stateful.daily_review_windows(stream, lateness)
              .writeStream.outputMode("append").format("parquet")
              .option("path", f"{root}/windows").option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())

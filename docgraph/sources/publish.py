@@ -54,3 +54,27 @@ def publish_in_blocks(messages: DataFrame, folder: str, records_per_file: int) -
     (laid.repartition("block", "partition").sortWithinPartitions("offset")
      .withColumn("part", F.col("partition"))
      .write.mode("overwrite").partitionBy("block", "part").parquet(folder))
+
+
+def publish_in_arrival_order(messages: DataFrame, folder: str, blocks: int = 8) -> int:
+    """Append a backlog to a topic folder in ``blocks`` successive writes of arrival-time ranges.
+
+    Each write holds the messages of every partition that arrived within one time range (in a
+    partition, offsets grow with arrival time, so each key keeps its order). A file stream that
+    reads the folder oldest file first, ``partitions`` files per trigger, then sees the messages
+    in the order they arrived. Returns the number of topic partitions (files per block).
+    """
+    seconds = F.col("timestamp").cast("double")
+    bounds = messages.agg(F.min(seconds).alias("lo"), F.max(seconds).alias("hi"),
+                          F.countDistinct("partition").alias("n")).first()
+    if bounds["lo"] is None:
+        return 0
+    span = (bounds["hi"] - bounds["lo"]) / blocks
+    laid = messages.select(*MESSAGE_COLUMNS)
+    for block in range(blocks):
+        lo = bounds["lo"] + block * span
+        upper = seconds <= bounds["hi"] if block == blocks - 1 else seconds < lo + span
+        part = laid.where((seconds >= lo) & upper)
+        (part.repartition(bounds["n"], "partition").sortWithinPartitions("offset")
+         .write.mode("append").parquet(folder))
+    return bounds["n"]

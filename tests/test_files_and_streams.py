@@ -84,3 +84,36 @@ def test_idle_feeds_stop_the_load_from_the_caller(spark, scratch):
     assert phases[0] == "Final" or "Start" in phases
     report = job.report().collect()
     assert {r["phase"] for r in report} >= {"Start", "Final", "decode", "reviewed edges"}
+
+
+def test_daily_windows_close_and_drop_late_reviews(spark, scratch):
+    import datetime as dt
+    import json
+    from docgraph.schema import MESSAGE_SCHEMA
+    from docgraph.sources.publish import publish_in_arrival_order
+    from docgraph.streaming.stateful import daily_review_windows
+
+    day = 86400
+    base = 1_300_000_000 - 1_300_000_000 % day
+
+    def review(offset, asin, review_day, arrival_day):
+        doc = {"reviewerID": f"R{offset}", "asin": asin, "unixReviewTime": base + review_day * day}
+        arrived = dt.datetime.fromtimestamp(base + arrival_day * day + 60, dt.timezone.utc)
+        return ("reviews", 0, offset, arrived, json.dumps(doc))
+
+    rows = [review(0, "A", 0, 0), review(1, "A", 0, 0), review(2, "B", 1, 1), review(3, "A", 10, 10),
+            review(4, "A", 20, 20), review(5, "B", 0, 30), review(6, "A", 30, 30),
+            review(6, "A", 30, 30)]  # the last row is a redelivered copy
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    files = publish_in_arrival_order(messages, f"{scratch}/topic", blocks=4)
+    query = (daily_review_windows(message_file_stream(spark, f"{scratch}/topic", max_files_per_trigger=files))
+             .writeStream.outputMode("append").format("memory").queryName("daily_windows_test")
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = {(r["asin"], (r["window_start"] - dt.datetime(1970, 1, 1)).days - base // day, r["reviews"])
+           for r in spark.table("daily_windows_test").collect()}
+    # Day 0 of A holds two reviews; B's review of day 0 arrived on day 30, well after day 0
+    # closed (lateness is judged with the watermark of the batch before, as Spark does when
+    # several stateful operators are chained).
+    assert ("A", 0, 2) in got and ("B", 1, 1) in got and ("A", 10, 1) in got
+    assert not any(asin == "B" and d == 0 for asin, d, _ in got)
