@@ -133,3 +133,13 @@ def test_create_empty_graph_and_refuse_reset(spark, scratch):
     assert store.vertices("Item").columns[:3] == ["id", "key", "title"]
     with pytest.raises(FileExistsError):
         GraphStore.create(spark, f"{scratch}/g", FULL_LABELS)
+
+
+def test_compaction_keeps_every_element_and_value(spark, scratch):
+    meta, reviews = _feeds(spark)
+    everything = meta.unionByName(reviews)
+    parts = [everything.where(F.col("offset") % 3 == k) for k in range(3)]
+    store = _load(spark, f"{scratch}/g", "full", parts + parts[:1])
+    compacted = store.compact(f"{scratch}/c", FULL_LABELS)
+    assert _snapshot(compacted, FULL_LABELS) == _snapshot(store, FULL_LABELS)
+    assert compacted.stored("Customer").count() == compacted.vertices("Customer").count()
