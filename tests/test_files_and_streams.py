@@ -113,7 +113,7 @@ def test_daily_windows_close_and_drop_late_reviews(spark, scratch):
     got = {(r["asin"], (r["window_start"] - dt.datetime(1970, 1, 1)).days - base // day, r["reviews"])
            for r in spark.table("daily_windows_test").collect()}
     # Day 0 of A holds two reviews; B's review of day 0 arrived on day 30, well after day 0
-    # closed (lateness is judged with the watermark of the batch before, as Spark does when
+    # closed (lateness is decided by the watermark of the batch before, as Spark does when
     # several stateful operators are chained).
     assert ("A", 0, 2) in got and ("B", 1, 1) in got and ("A", 10, 1) in got
     assert not any(asin == "B" and d == 0 for asin, d, _ in got)
