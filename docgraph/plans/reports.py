@@ -6,7 +6,7 @@ so a product drawing a large share of all reviews reaches the join as one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docgraph.functions.columns import key_of
@@ -309,3 +309,19 @@ def stratified_review_sample(spark: SparkSession, data_dir: str, seed: int = 17)
     edges = ProductGraph(spark, data_dir).reviewed_with_properties()
     picked = sampling.sample_per_group(edges, "dst", ["src"], 5, seed)
     return picked.select("dst", "src", "rating", "reviewText")
+
+
+def category_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and month: mean rating, the previous month with reviews, and the change,
+    to flag categories whose reviews turn worse.
+
+    The window runs per category over its months only, a number bounded by the time span of
+    the reviews, whatever the data volume.
+    """
+    monthly = category_monthly_ratings(spark, data_dir)
+    w = Window.partitionBy("category").orderBy("month")
+    return (monthly.withColumn("previous_month", F.lag("month").over(w))
+            .withColumn("previous_avg_rating", F.lag("avg_rating").over(w))
+            .withColumn("change", F.col("avg_rating") - F.col("previous_avg_rating"))
+            .select("category", "month", "reviews", "avg_rating", "previous_month",
+                    "previous_avg_rating", "change"))

@@ -103,3 +103,19 @@ def test_dense_index_numbers_keys_from_zero(spark):
     got = index_keys(df, "user", "idx").collect()
     assert sorted(r["idx"] for r in got) == list(range(97))
     assert len({r["user"] for r in got}) == 97
+
+
+def test_category_rating_trends_follow_the_monthly_means(spark, data_root):
+    from docgraph.plans import reports
+    sf = f"{data_root}/sf0.001"
+    monthly = {(r["category"], r["month"]): r["avg_rating"]
+               for r in reports.category_monthly_ratings(spark, sf).collect()}
+    for r in reports.category_rating_trends(spark, sf).collect():
+        earlier = [m for (c, m) in monthly if c == r["category"] and m < r["month"]]
+        if not earlier:
+            assert r["previous_month"] is None and r["change"] is None
+        else:
+            assert r["previous_month"] == max(earlier)
+            prev = monthly[(r["category"], max(earlier))]
+            if prev is not None and r["avg_rating"] is not None:
+                assert abs(r["change"] - (r["avg_rating"] - prev)) < 1e-9
