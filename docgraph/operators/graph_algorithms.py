@@ -72,7 +72,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = jumped.drop("old")
         if changed == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    result = _cut(labels)
+    labels.unpersist()
+    return result.withColumnRenamed("label", "component")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -114,7 +116,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         nodes = updated.drop("old")
         if delta < tolerance:
             break
-    return nodes.select("id", "rank")
+    result = _cut(nodes)
+    nodes.unpersist()
+    return result.select("id", "rank")
 
 
 def reachable_within(edges: DataFrame, start: str, max_hops: int) -> DataFrame:
@@ -127,8 +131,8 @@ def reachable_within(edges: DataFrame, start: str, max_hops: int) -> DataFrame:
         step = (frontier.withColumnRenamed("id", "src").join(e, "src")
                 .select(F.col("dst").alias("id")).distinct()
                 .join(seen.select("id"), "id", "left_anti"))
-        step = step.persist()
-        seen = seen.unionByName(step.withColumn("hops", F.lit(hop))).persist()
+        step = _cut(step)
+        seen = _cut(seen.unionByName(step.withColumn("hops", F.lit(hop))))
         frontier = step
     return seen.where(F.col("hops") > 0)
 
@@ -185,4 +189,6 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -
         labels = updated.drop("old")
         if changed == 0:
             break
-    return labels.withColumnRenamed("label", "community")
+    result = _cut(labels)
+    labels.unpersist()
+    return result.withColumnRenamed("label", "community")

@@ -111,10 +111,16 @@ class GraphLoader:
                                                          self.parallel_writes):
             log.add(feed, phase, kind, seconds, count)
 
-    def _decode(self, log: PhaseLog, feed_name: str, messages: DataFrame) -> DataFrame:
-        """Decode a feed's messages; write its rejects; return persisted valid records."""
+    def _decode(self, log: PhaseLog, feed_name: str, messages: DataFrame,
+                cached: list) -> DataFrame:
+        """Decode a feed's messages; write its rejects; return the valid records.
+
+        The decoded batch is cached for the phases that follow and added to ``cached`` so the
+        batch releases it when it ends.
+        """
         started = time.perf_counter()
         decoded = decode_messages(messages, FEEDS[feed_name]).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(decoded)
         rejects = decoded.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "reason", "value")
         self.store.write_batch(REJECTS_TABLE, rejects, self.run_id, log.batch_id, feed_name)
@@ -210,8 +216,7 @@ class GraphLoader:
             def load_feed(feed):
                 def run():
                     feed_log = PhaseLog(self.run_id, batch_id, self.rate_limit)
-                    valid = self._decode(feed_log, feed, batch.where(F.col("topic") == feed))
-                    cached.append(valid)
+                    valid = self._decode(feed_log, feed, batch.where(F.col("topic") == feed), cached)
                     {"metadata": self._metadata, "reviews": self._reviews,
                      "questions": self._questions}[feed](feed_log, valid)
                     return feed_log
