@@ -5,5 +5,3 @@ maps them onto a declared property graph (vertices and edges per label), upserts
 Parquet tables so that retries and replays converge to the same graph, and serves the analytical
 queries a data team runs over it: lookups, top-k reports, graph algorithms and load metrics.
 """
-
-__all__ = ["schema"]
