@@ -143,3 +143,23 @@ def test_compaction_keeps_every_element_and_value(spark, scratch):
     compacted = store.compact(f"{scratch}/c", FULL_LABELS)
     assert _snapshot(compacted, FULL_LABELS) == _snapshot(store, FULL_LABELS)
     assert compacted.stored("Customer").count() == compacted.vertices("Customer").count()
+
+
+def test_resumed_load_equals_an_uninterrupted_load(spark, scratch, data_root):
+    from docgraph.plans.feed_reports import unprocessed_messages
+    from docgraph.plans.load_jobs import resume_load
+    from docgraph.sources.messages import read_messages, read_table
+    sf = f"{data_root}/sf0.001"
+    topics = ("metadata", "reviews")
+    everything = read_messages(spark, sf, "metadata").unionByName(read_messages(spark, sf, "reviews"))
+    whole = _load(spark, f"{scratch}/whole", "core", [everything])
+    commits = read_table(spark, sf, "feed_commits")
+    query_id = commits.select("query_id").first()["query_id"]
+    remaining = unprocessed_messages(everything, commits, query_id)
+    processed = everything.join(remaining.select("topic", "partition", "offset"),
+                                ["topic", "partition", "offset"], "left_anti")
+    assert processed.count() > 0 and remaining.count() > 0
+    stopped = _load(spark, f"{scratch}/resumed", "core", [processed], run="before-stop")
+    counts = {r["label"]: r["elements"] for r in resume_load(spark, sf, f"{scratch}/resumed", query_id, topics).collect()}
+    assert _snapshot(stopped, CORE_LABELS) == _snapshot(whole, CORE_LABELS)
+    assert counts == _counts(whole.element_counts(CORE_LABELS))
