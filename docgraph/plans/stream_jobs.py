@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docgraph.operators.store import GraphStore
 from docgraph.plans.load_jobs import topic_stream
 from docgraph.plans.product_graph import ProductGraph
 from docgraph.schema import FEEDS, RELATED_LIST_LABELS, CORE_RELATED_LISTS
