@@ -121,12 +121,14 @@ class GraphLoader:
         started = time.perf_counter()
         decoded = decode_messages(messages, FEEDS[feed_name]).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(decoded)
-        rejects = decoded.where(F.col("reason").isNotNull()).select(
+        # One job decodes the batch into the cache, writes the rejects and counts the valid records.
+        obs = Observation()
+        observed = decoded.observe(obs, F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"))
+        rejects = observed.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "reason", "value")
         self.store.write_batch(REJECTS_TABLE, rejects, self.run_id, log.batch_id, feed_name)
         valid = with_seq(decoded.where(F.col("reason").isNull()).drop("reason", "value"))
-        count = valid.count()
-        log.add(feed_name, "decode", "decode", time.perf_counter() - started, count)
+        log.add(feed_name, "decode", "decode", time.perf_counter() - started, obs.get["valid"])
         return valid
 
     def _metadata(self, log: PhaseLog, meta: DataFrame) -> None:
