@@ -78,12 +78,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-10, max_rounds: int = 200) -> DataFrame:
+             tolerance: float = 1e-9, max_rounds: int = 200) -> DataFrame:
     """(id, pagerank): the PageRank fixed point; dangling vertices spread their score evenly.
 
     Each round: every edge carries rank(src) / outdegree(src) to dst; a vertex gets
-    (1 - d) / N + d * (incoming + dangling mass / N). Stops when the L1 change of a round is
-    below ``tolerance``.
+    (1 - d) / N + d * (incoming + dangling mass / N). Stops when no vertex's rank changed by
+    more than ``tolerance`` relative to its value, a test that means the same for a thousand
+    vertices as for a billion.
     """
     parts = _partitions(vertices)
     ids = vertices.select("id").distinct().persist()
@@ -110,7 +111,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         updated = _by_key(updated, "id", parts)
         updated = _cut(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
         delta, dangling = updated.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
             F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0))).first()
         nodes.unpersist()
         nodes = updated.drop("old")
