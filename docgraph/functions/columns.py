@@ -29,10 +29,6 @@ def seq(offset: str = "offset", partition: str = "partition") -> Column:
     return F.struct(F.col(offset).alias("offset"), F.col(partition).alias("partition"))
 
 
-def newest_first_seq(seq_col: str = "seq") -> list[Column]:
-    return [F.col(f"{seq_col}.offset").desc(), F.col(f"{seq_col}.partition").desc()]
-
-
 def seconds_to_timestamp(seconds: Column | str) -> Column:
     col = F.col(seconds) if isinstance(seconds, str) else seconds
     return F.timestamp_seconds(col)

@@ -124,9 +124,3 @@ def question_vertices(questions: DataFrame) -> DataFrame:
     resolved = resolve_properties(shaped, "id", {p: p for p in QUESTION_PROPERTIES})
     return resolved.select(element_id("Question", "id").alias("id"), F.col("id").alias("key"),
                            *QUESTION_PROPERTIES)
-
-
-def reviewed_item_stub_keys(reviews: DataFrame, known_items: DataFrame) -> DataFrame:
-    """Reviewed asins that are not yet Items (``known_items`` has column ``key``)."""
-    reviewed = reviews.select(F.col("asin").alias("key")).distinct()
-    return reviewed.join(known_items.select("key"), "key", "left_anti")
