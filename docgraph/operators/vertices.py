@@ -124,3 +124,26 @@ def question_vertices(questions: DataFrame) -> DataFrame:
     resolved = resolve_properties(shaped, "id", {p: p for p in QUESTION_PROPERTIES})
     return resolved.select(element_id("Question", "id").alias("id"), F.col("id").alias("key"),
                            *QUESTION_PROPERTIES)
+
+
+def target_facts(metadata: DataFrame, lists) -> DataFrame:
+    """Per Item key, from one pass over the records: ``described`` (a record has the key),
+    and for each related-list edge into it its source and list: (key, described, src, list).
+
+    Rows are distinct, so each (list, src, key) edge appears once; a record's own key appears
+    as a row with null src and list.
+    """
+    def fact(key, described: bool, src, list_name):
+        return F.struct(key.alias("key"), F.lit(described).alias("described"),
+                        src.alias("src"), list_name.alias("list"))
+
+    parts = [F.array(fact(F.col("asin"), True, F.lit(None).cast("string"), F.lit(None).cast("string")))]
+    for name in lists:
+        targets = F.coalesce(F.col(f"related.{name}"), F.array().cast("array<string>"))
+        parts.append(F.transform(targets, _edge_fact(fact, name)))
+    rows = metadata.select(F.explode(F.concat(*parts)).alias("f")).select("f.*")
+    return rows.where(F.col("key").isNotNull()).distinct()
+
+
+def _edge_fact(fact, list_name: str):
+    return lambda t: fact(t, False, F.col("asin"), F.lit(list_name))

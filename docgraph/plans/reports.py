@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docgraph.functions.columns import key_of
 from docgraph.operators import heavy_hitters, pairs, quantiles, ranking, sampling
-from docgraph.operators.vertices import category_names, related_targets
+from docgraph.operators.vertices import category_names, related_targets, target_facts
 from docgraph.plans.product_graph import ProductGraph
 from docgraph.schema import RELATED_LISTS
 
@@ -143,15 +143,14 @@ def mutual_also_bought_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hub_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 products with most incoming related-product edges over the four list labels."""
-    g = ProductGraph(spark, data_dir)
-    edges = g.item_to_item(RELATED_LISTS)
-    per_target = edges.groupBy(key_of("Item", "dst").alias("asin")).agg(
-        F.count(F.lit(1)).alias("in_edges"), F.countDistinct("src").alias("sources"))
-    top = ranking.top_k(per_target, [F.col("in_edges").desc(), F.col("asin").asc()], 100)
-    described = g.metadata.select("asin").distinct().withColumn("described", F.lit(True))
-    return (top.join(described, "asin", "left")
-            .select(F.col("rank").cast("int").alias("rank"), "asin", "in_edges", "sources",
-                    F.coalesce(F.col("described"), F.lit(False)).alias("described")))
+    facts = target_facts(ProductGraph(spark, data_dir).metadata, RELATED_LISTS)
+    per_target = facts.groupBy(F.col("key").alias("asin")).agg(
+        F.count("src").alias("in_edges"), F.countDistinct("src").alias("sources"),
+        F.max("described").alias("described"))
+    top = ranking.top_k(per_target.where(F.col("in_edges") > 0),
+                        [F.col("in_edges").desc(), F.col("asin").asc()], 100)
+    return top.select(F.col("rank").cast("int").alias("rank"), "asin", "in_edges", "sources",
+                      "described")
 
 
 def customer_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,12 +231,11 @@ def related_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dangling_related_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Related-list targets without metadata: referrers and the number of lists naming them."""
-    meta = ProductGraph(spark, data_dir).metadata
-    targets = related_targets(meta, RELATED_LISTS)
-    per_target = targets.groupBy(F.col("target").alias("asin")).agg(
-        F.countDistinct("asin").alias("referrers"), F.countDistinct("list").cast("int").alias("lists"))
-    described = meta.select("asin").distinct()
-    return per_target.join(described, "asin", "left_anti")
+    facts = target_facts(ProductGraph(spark, data_dir).metadata, RELATED_LISTS)
+    per_target = facts.groupBy(F.col("key").alias("asin")).agg(
+        F.max("described").alias("described"),
+        F.countDistinct("src").alias("referrers"), F.countDistinct("list").cast("int").alias("lists"))
+    return per_target.where(~F.col("described")).select("asin", "referrers", "lists")
 
 
 def reviews_of_unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
