@@ -17,8 +17,16 @@ from docgraph.session import checkpoint_root
 CHECKPOINT_EVERY = 4
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+VERTICES_PER_PARTITION = 200_000
+
+
+def _partitions(vertices: DataFrame, count: int | None = None) -> int:
+    """Partitions for the per-vertex tables: one per 200,000 vertices, at most the session's
+    shuffle partitions. Rounds repartition explicitly, which adaptive execution does not
+    shrink, so a small graph must not be spread over hundreds of near-empty tasks."""
+    n = vertices.count() if count is None else count
+    limit = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-n // VERTICES_PER_PARTITION)))
 
 
 def _by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -86,9 +94,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     more than ``tolerance`` relative to its value, a test that means the same for a thousand
     vertices as for a billion.
     """
-    parts = _partitions(vertices)
     ids = vertices.select("id").distinct().persist()
     n = ids.count()
+    parts = _partitions(ids, n)
     # Edges are partitioned by source once; every round moves only one row per vertex to them.
     e = _cut(_by_key(edges.select("src", "dst").distinct(), "src", parts))
     out_deg = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
