@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from docgraph.plans.load_jobs import topic_stream
 from docgraph.plans.product_graph import ProductGraph
 from docgraph.schema import FEEDS, RELATED_LIST_LABELS, CORE_RELATED_LISTS
-from docgraph.session import scratch_path
+from docgraph.session import scratch_path, state_partitions
 from docgraph.sources.decode import decode_messages, document_text
 from docgraph.sources.messages import TOPIC_TABLES, read_messages
 from docgraph.sources.publish import clean_metadata_messages, publish_in_arrival_order, write_topic
@@ -31,9 +31,10 @@ def stream_dedup_redeliveries(spark: SparkSession, data_dir: str, retention: str
     for topic in TOPIC_TABLES:
         s = topic_stream(spark, data_dir, topic)
         stream = s if stream is None else stream.unionByName(s)
-    query = (stateful.dedup_redeliveries(stream, retention).writeStream.format("parquet")
-             .option("path", f"{root}/messages").option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
+    with state_partitions(spark):
+        query = (stateful.dedup_redeliveries(stream, retention).writeStream.format("parquet")
+                 .option("path", f"{root}/messages").option("checkpointLocation", f"{root}/_checkpoint")
+                 .trigger(availableNow=True).start())
     _run_to_end(query)
     return spark.read.parquet(f"{root}/messages").select("topic", "partition", "offset", "timestamp", "value")
 
@@ -43,12 +44,13 @@ def stream_item_review_counts(spark: SparkSession, data_dir: str, retention: str
     root = scratch_path(spark, "item_review_counts")
     stats = stateful.KeyedUpdates(spark, f"{root}/stats", "asin")
     reviewers = stateful.KeyedUpdates(spark, f"{root}/reviewers", "asin")
-    q1 = (stateful.review_stats_updates(topic_stream(spark, data_dir, "reviews"), retention)
-          .writeStream.outputMode("update").foreachBatch(stats.write)
-          .option("checkpointLocation", f"{root}/_checkpoint_stats").trigger(availableNow=True).start())
-    q2 = (stateful.reviewer_count_updates(topic_stream(spark, data_dir, "reviews"), retention)
-          .writeStream.outputMode("update").foreachBatch(reviewers.write)
-          .option("checkpointLocation", f"{root}/_checkpoint_reviewers").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        q1 = (stateful.review_stats_updates(topic_stream(spark, data_dir, "reviews"), retention)
+              .writeStream.outputMode("update").foreachBatch(stats.write)
+              .option("checkpointLocation", f"{root}/_checkpoint_stats").trigger(availableNow=True).start())
+        q2 = (stateful.reviewer_count_updates(topic_stream(spark, data_dir, "reviews"), retention)
+              .writeStream.outputMode("update").foreachBatch(reviewers.write)
+              .option("checkpointLocation", f"{root}/_checkpoint_reviewers").trigger(availableNow=True).start())
     _run_to_end(q1)
     _run_to_end(q2)
     return stateful.item_review_counts(stats.current(), reviewers.current())
@@ -66,10 +68,11 @@ def stream_daily_review_windows(spark: SparkSession, data_dir: str, lateness: st
     files_per_block = publish_in_arrival_order(
         spark.read.parquet(f"{data_dir.rstrip('/')}/{TOPIC_TABLES['reviews']}.parquet"), backlog)
     stream = message_file_stream(spark, backlog, max_files_per_trigger=max(files_per_block, 1))
-    query = (stateful.daily_review_windows(stream, lateness)
-             .writeStream.outputMode("append").format("parquet")
-             .option("path", f"{root}/windows").option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
+    with state_partitions(spark):
+        query = (stateful.daily_review_windows(stream, lateness)
+                 .writeStream.outputMode("append").format("parquet")
+                 .option("path", f"{root}/windows").option("checkpointLocation", f"{root}/_checkpoint")
+                 .trigger(availableNow=True).start())
     _run_to_end(query)
     return spark.read.parquet(f"{root}/windows")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +65,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession):
+    """Around a stateful streaming query's first start: use at most twice the cluster's cores
+    as shuffle (and state) partitions.
+
+    A query copies the session when it starts and keeps its state partitioning in its
+    checkpoint, so the setting only needs to hold during ``start()``; it is restored after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(max(1, min(int(before), 2 * cores))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
