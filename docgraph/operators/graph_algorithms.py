@@ -35,16 +35,9 @@ def _by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
-
-    The rows are persisted first: writing a checkpoint computes its input once more, and the
-    input of a round is a whole chain of joins.
-    """
+    """Write ``df`` to the checkpoint folder and continue from the written copy."""
     checkpoint_root(df.sparkSession)
-    df = df.persist()
-    written = df.checkpoint(eager=True)
-    df.unpersist()
-    return written
+    return df.checkpoint(eager=True)
 
 
 def undirected_simple(edges: DataFrame) -> DataFrame:
@@ -53,36 +46,43 @@ def undirected_simple(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, component): the least id of each vertex's component, direction ignored.
+def linked_components(edges: DataFrame) -> DataFrame:
+    """(id, component): the least id of each component, for every vertex that has an edge.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the least label of
-    itself and its neighbours, then the label of its label. Labels only decrease, and jumping
-    shortens label chains, so the number of rounds grows with the logarithm of the diameter
-    rather than with the diameter itself.
+    Contraction in random order: each round draws a number for every vertex, and a vertex joins
+    the one with the least number among itself and its neighbours. Joined vertices become one and
+    only edges between different ones stay, so a constant share of the vertices goes each round,
+    whatever the graph's shape and the order of its ids; the rounds end when no edge is left. The
+    chain of joins is then followed back. No round touches vertices that are already done.
     """
-    parts = _partitions(vertices)
-    adj = _cut(_by_key(undirected_simple(edges), "src", parts))
-    labels = _cut(_by_key(vertices.select("id", F.col("id").alias("label")).distinct(), "id", parts))
-    for round_no in range(1, max_rounds + 1):
-        from_neighbours = (adj.join(labels.withColumnRenamed("id", "src"), "src")
-                           .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("n_label")))
-        stepped = (labels.join(from_neighbours, "id", "left")
-                   .select("id", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("n_label", "label")).alias("label")))
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = _by_key(jumped, "id", parts)
-        jumped = _cut(jumped) if round_no % CHECKPOINT_EVERY == 0 else jumped.persist()
-        changed = jumped.agg(F.count(F.when(F.col("label") != F.col("old"), 1))).first()[0]
-        labels.unpersist()
-        labels = jumped.drop("old")
-        if changed == 0:
-            break
-    result = _cut(labels)
-    labels.unpersist()
-    return result.withColumnRenamed("label", "component")
+    live, joins = _cut(undirected_simple(edges)), []
+    while not live.isEmpty():
+        def draw(column, salt=len(joins)):
+            return F.xxhash64(F.lit(salt), F.col(column))
+        nearest = live.groupBy(F.col("src").alias("id")).agg(
+            F.min(F.struct(draw("dst").alias("draw"), F.col("dst").alias("to"))).alias("least"))
+        joined = _cut(nearest.select("id", F.when(draw("id") < F.col("least.draw"), F.col("id"))
+                                     .otherwise(F.col("least.to")).alias("to")))
+        joins.append(joined)
+        live = _cut(live.join(joined.select(F.col("id").alias("src"), F.col("to").alias("a")), "src")
+                    .join(joined.select(F.col("id").alias("dst"), F.col("to").alias("b")), "dst")
+                    .where(F.col("a") != F.col("b"))
+                    .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    if not joins:
+        return live.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    roots = joins.pop()
+    while joins:
+        later = roots.select(F.col("id").alias("to"), F.col("to").alias("root"))
+        roots = _cut(joins.pop().join(later, "to", "left")
+                     .select("id", F.coalesce("root", "to").alias("to")))
+    least = roots.groupBy("to").agg(F.min("id").alias("component"))
+    return _cut(roots.join(least, "to").select("id", "component"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, component): the least id of each vertex's component, direction ignored."""
+    return (vertices.select("id").distinct().join(linked_components(edges), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,

@@ -23,6 +23,25 @@ def test_components_on_a_long_chain_and_islands(spark):
     assert got["x1"] == got["x2"] == "x1" and got["y"] == "y" and got["lonely"] == "lonely"
 
 
+def test_components_of_a_path_in_an_unkind_order(spark):
+    path = [0, *range(999, 0, -1)]
+    edges = [(f"{a:04d}", f"{b:04d}") for a, b in zip(path, path[1:])]
+    vertices, e, _ = _graph(spark, edges)
+    assert {r["component"] for r in GA.connected_components(vertices, e).collect()} == {"0000"}
+
+
+def test_components_of_random_graphs(spark):
+    rng = random.Random(8)
+    edges = [(f"n{rng.randint(0, 299)}", f"n{rng.randint(0, 299)}") for _ in range(170)]
+    vertices, e, vs = _graph(spark, edges)
+    least = {v: v for v in vs}
+    for _ in vs:
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    assert {r["id"]: r["component"] for r in GA.connected_components(vertices, e).collect()} == least
+    assert GA.linked_components(e.where("false")).count() == 0
+
+
 def test_pagerank_matches_power_iteration(spark):
     rng = random.Random(2)
     edges = sorted({(f"n{rng.randint(0, 14)}", f"n{rng.randint(0, 14)}") for _ in range(40)})
