@@ -13,8 +13,10 @@ text.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,42 +37,51 @@ CUT_STEP = 64
 #: Tokens that are packed at once.
 BLOCK_TOKENS = 1 << 20
 
-#: Words that a task remembers the ids of.
-REMEMBERED_WORDS = 600_000
+#: Words that a Python worker remembers the ids of, about 250 bytes each.
+REMEMBERED_WORDS = 1_000_000
 
 _WORD_AND_SIGNS = regex.compile(r"(\p{L}+)([^\s\p{L}\p{N}']*)")
 
 
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> _WordIds:
+    """Kept from task to task while a worker lives."""
+    return _WordIds(path)
+
+
 class _WordIds(dict):
-    """Token ids, as little-endian unsigned 32-bit integers, of stretches without spaces.
+    """Token ids, as unsigned 32-bit integers, of stretches without spaces.
 
     The tokenizer drops white space and lets no token span it, so a text's ids are those of its
-    stretches in turn. Letters followed by signs are looked up apart and in lower case, as the
-    tokenizer separates and lowers them too: this keeps the number of different words small.
+    stretches in turn. Letters followed by signs go to its merges apart and in lower case, as the
+    tokenizer would send them: this keeps the number of different words small.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.normalize = self.tokenizer.model, self.tokenizer.normalizer.normalize_str
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.tokenizer.encode_special_tokens = True
         self.parts: dict[str, bytes] = {}
 
-    def _encode(self, part: str) -> bytes:
+    def _merged(self, part: str) -> bytes:
+        """Ids of letters, or of signs, that are already normal."""
         ids = self.parts.get(part)
         if ids is None:
-            ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-            self.parts[part] = ids
+            symbols = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
+            ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
         return ids
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) + len(self.parts) > REMEMBERED_WORDS:
             self.clear()
             self.parts.clear()
-        match = _WORD_AND_SIGNS.fullmatch(stretch)
-        if match and len(lower := match[1].lower()) == len(match[1]) and "Σ" not in stretch:
-            ids = self._encode(lower) + (self._encode(match[2]) if match[2] else b"")
+        normal = stretch.lower() if stretch.isascii() else self.normalize(stretch)
+        if match := _WORD_AND_SIGNS.fullmatch(normal):
+            ids = self._merged(match[1]) + (self._merged(match[2]) if match[2] else b"")
         else:
-            ids = self._encode(stretch)
+            ids = np.array(self.tokenizer.encode(stretch, add_special_tokens=False).ids, "<u4").tobytes()
         self[stretch] = ids
         return ids
 
@@ -162,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     columns are not carried. ``tokenizer`` is a file that every worker can open.
     """
     def run(batches):
-        words = _WordIds(tokenizer)
+        words = _word_ids(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 36
         kind = None
