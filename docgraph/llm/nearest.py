@@ -106,7 +106,8 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, key: str = "vec_id"
     Each query gets the neighbours of largest score that its candidates hold, ties to the smaller
     key; all others if there are no more. Rows with the query's own key don't count. Vectors that
     are null, zero or have null or non-finite components take no part, as queries or neighbours,
-    nor do those of other lengths than the query's. An index of at most ``candidates`` different
+    nor do those of other lengths than the query's. Of queries that
+    repeat a key the least vector counts. An index of at most ``candidates`` different
     vectors a block is searched exactly.
     """
     def usable(rows: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, key: str = "vec_id"
         return rows.select(F.col(key).alias("key"), wide.alias("vector")).where(
             F.col("key").isNotNull() & _usable(F.col("vector"))).withColumn("size", F.size("vector"))
 
-    index, queries = usable(index), usable(queries)
+    index = usable(index)
+    queries = usable(queries.groupBy(key).agg(F.min(vector).alias(vector)))
     blocks = 1 + index.count() // block_rows
     chunks = 1 + queries.count() // block_rows
     number = lambda n: F.sequence(F.lit(0), F.lit(n - 1))

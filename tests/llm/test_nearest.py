@@ -51,5 +51,7 @@ def test_odd_vectors(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = answers(nearest_neighbours(table, table.where("vec_id <> 7 OR vec_id IS NULL")))
     assert {k: [r[1] for r in v] for k, v in got.items()} == {1: [7, 7, 10], 10: [7, 7, 1]}
+    repeated = table.where("vec_id = 1").union(table.where("vec_id = 1"))
+    assert {k: [r[1] for r in v] for k, v in answers(nearest_neighbours(table, repeated)).items()} == {1: [7, 7, 10]}
     assert nearest_neighbours(table.where("false"), table).count() == 0
     assert nearest_neighbours(table, table.where("false")).count() == 0
