@@ -15,10 +15,10 @@ from __future__ import annotations
 import argparse
 import sys
 
+from docgraph.plans.load_jobs import topic_stream
 from docgraph.schema import CORE_LABELS
 from docgraph.session import build_session, checkpoint_root
-from docgraph.sources.messages import TOPIC_TABLES
-from docgraph.streaming.job import FeedLoad, kafka_message_stream, message_file_stream, print_report
+from docgraph.streaming.job import FeedLoad, kafka_message_stream, print_report
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     root = args.graph_root or f"{checkpoint_root(spark)}/graphs/{args.graph}"
     topics = (args.metadata_topic, args.reviews_topic)
     if args.tables:
-        streams = [message_file_stream(spark, args.tables, f"{TOPIC_TABLES[t]}.parquet") for t in
+        streams = [topic_stream(spark, args.tables, t) for t in
                    ("metadata", "reviews")]
         stream = streams[0].unionByName(streams[1])
     else:

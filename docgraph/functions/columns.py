@@ -38,3 +38,9 @@ def helpful_ratio(helpful: Column | str) -> Column:
     """Helpful votes over total votes; null without two elements or with zero total votes."""
     col = F.col(helpful) if isinstance(helpful, str) else helpful
     return F.try_divide(F.get(col, 0).cast("double"), F.get(col, 1).cast("double"))
+
+
+def utc_date(timestamp: Column | str) -> Column:
+    """The UTC day of an instant, whatever the session's time zone."""
+    col = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / 86_400_000_000).cast("int"))

@@ -51,24 +51,32 @@ def reviewed_edges(reviews: DataFrame) -> DataFrame:
 REVIEW_FIELDS = ("overall", "summary", "reviewText", "unixReviewTime", "reviewTime", "helpful")
 
 
-def newest_reviews(reviews: DataFrame) -> DataFrame:
-    """The newest review of each (reviewerID, asin), taken whole, so a null there stays null."""
+def newest_reviews(reviews: DataFrame, fields=REVIEW_FIELDS) -> DataFrame:
+    """The newest review of each (reviewerID, asin), taken whole, so a null there stays null.
+
+    Only the named fields are carried: a review's text is far larger than all else.
+    """
     return (reviews.groupBy("reviewerID", "asin")
-            .agg(F.max_by(F.struct(*REVIEW_FIELDS), F.col("seq")).alias("r"))
+            .agg(F.max_by(F.struct(*fields), F.col("seq")).alias("r"))
             .select("reviewerID", "asin", "r.*"))
 
 
-def reviewed_edges_with_properties(reviews: DataFrame, keep_votes: bool = False) -> DataFrame:
-    """reviewed edges with rating, summary, reviewText, timestamp, timestampAsText, helpful."""
-    newest = newest_reviews(reviews)
+#: Field that each property of a reviewed edge comes from.
+REVIEW_PROPERTIES = {"rating": "overall", "summary": "summary", "reviewText": "reviewText",
+                     "timestamp": "unixReviewTime", "timestampAsText": "reviewTime", "helpful": "helpful"}
+
+
+def reviewed_edges_with_properties(reviews: DataFrame, keep_votes: bool = False,
+                                   properties=tuple(REVIEW_PROPERTIES)) -> DataFrame:
+    """reviewed edges with the given properties of each pair's newest review."""
+    fields = {REVIEW_PROPERTIES[p] for p in properties} | ({"helpful"} if keep_votes else set())
+    newest = newest_reviews(reviews, [f for f in REVIEW_FIELDS if f in fields])
     extra = [F.get(F.col("helpful"), 0).alias("helpful_votes"),
              F.get(F.col("helpful"), 1).alias("total_votes")] if keep_votes else []
+    made = {"timestamp": seconds_to_timestamp, "helpful": helpful_ratio}
     return newest.select(
         *_edge(element_id("Customer", "reviewerID"), element_id("Item", "asin"), "reviewed"),
-        F.col("overall").alias("rating"), "summary", "reviewText",
-        seconds_to_timestamp("unixReviewTime").alias("timestamp"),
-        F.col("reviewTime").alias("timestampAsText"),
-        helpful_ratio("helpful").alias("helpful"), *extra)
+        *[made.get(p, F.col)(REVIEW_PROPERTIES[p]).alias(p) for p in properties], *extra)
 
 
 def sales_rank_entries(metadata: DataFrame) -> DataFrame:

@@ -17,16 +17,13 @@ from docgraph.session import checkpoint_root
 CHECKPOINT_EVERY = 4
 
 
-VERTICES_PER_PARTITION = 200_000
+EDGES_PER_PARTITION = 500_000
 
 
-def _partitions(vertices: DataFrame, count: int | None = None) -> int:
-    """Partitions for the per-vertex tables: one per 200,000 vertices, at most the session's
-    shuffle partitions. Rounds repartition explicitly, which adaptive execution does not
-    shrink, so a small graph must not be spread over hundreds of near-empty tasks."""
-    n = vertices.count() if count is None else count
-    limit = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, -(-n // VERTICES_PER_PARTITION)))
+def _partitions(edges: DataFrame) -> int:
+    """Partitions for the tables of an iterative job: one per 500,000 edges. Rounds repartition
+    explicitly, which adaptive execution does not shrink, so the number follows the graph alone."""
+    return max(1, -(-edges.count() // EDGES_PER_PARTITION))
 
 
 def _by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -92,13 +89,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     Each round: every edge carries rank(src) / outdegree(src) to dst; a vertex gets
     (1 - d) / N + d * (incoming + dangling mass / N). Stops when no vertex's rank changed by
     more than ``tolerance`` relative to its value, a test that means the same for a thousand
-    vertices as for a billion.
+    vertices as for a billion. Raises an error if that takes more than ``max_rounds``.
     """
     ids = vertices.select("id").distinct().persist()
     n = ids.count()
-    parts = _partitions(ids, n)
+    edges = _cut(edges.select("src", "dst").distinct())
+    parts = _partitions(edges)
     # Edges are partitioned by source once; every round moves only one row per vertex to them.
-    e = _cut(_by_key(edges.select("src", "dst").distinct(), "src", parts))
+    e = _cut(_by_key(edges, "src", parts))
     out_deg = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
     nodes = _cut(_by_key(ids.join(out_deg, "id", "left")
                          .select("id", F.coalesce("deg", F.lit(0)).alias("deg"))
@@ -125,6 +123,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         nodes = updated.drop("old")
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank has not settled after {max_rounds} rounds")
     result = _cut(nodes)
     nodes.unpersist()
     return result.select("id", "rank")
@@ -133,7 +133,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
 def reachable_within(edges: DataFrame, start: str, max_hops: int) -> DataFrame:
     """(id, hops): vertices reachable from ``start`` along edge direction in 1..max_hops hops,
     with the least number of hops; the start itself is excluded."""
-    e = edges.select("src", "dst").distinct()
+    e = _cut(edges.select("src", "dst").distinct())
     seen = e.sparkSession.createDataFrame([(start, 0)], "id string, hops int")
     frontier = seen.select("id")
     for hop in range(1, max_hops + 1):
@@ -175,14 +175,19 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """(id, community): synchronous label propagation on the undirected simple graph.
+    """(id, community): ``rounds`` rounds of synchronous label propagation on the undirected simple
+    graph, fewer if no label changes any more.
+
+    Labels need not settle: two groups can exchange theirs for ever. The number of rounds is
+    therefore part of the result's definition, not a limit on the way to it.
 
     Each round a vertex adopts the label most frequent among its neighbours (ties: the least
     label); a vertex without neighbours keeps its own. Neighbour labels are counted per
     (vertex, label) before the choice, so a hub's choice reads one row per distinct label.
     """
-    parts = _partitions(vertices)
-    adj = _cut(_by_key(undirected_simple(edges), "src", parts))
+    adj = _cut(undirected_simple(edges))
+    parts = _partitions(adj)
+    adj = _cut(_by_key(adj, "src", parts))
     labels = _cut(_by_key(vertices.select("id", F.col("id").alias("label")).distinct(), "id", parts))
     for round_no in range(1, rounds + 1):
         counted = (adj.join(labels.withColumnRenamed("id", "src"), "src")

@@ -14,7 +14,7 @@ resolution written to a new root.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from docgraph.schema import GRAPH_LABELS
@@ -77,19 +77,23 @@ def vertex_rows(records: DataFrame, label: str, key: Column, properties: dict[st
 
 
 def edge_rows(records: DataFrame, label: str, src: Column, dst: Column,
-              properties: dict[str, Column] | None = None, seq: str = "seq") -> DataFrame:
-    """One row per (src, dst) of a batch; properties from the newest record of the pair."""
+              properties: dict[str, Column] | None = None, seq: str = "seq",
+              seen: Observation | None = None) -> DataFrame:
+    """One row per (src, dst) of a batch; properties from the newest record of the pair.
+
+    The job that reads the rows tells ``seen`` how many pairs were ``listed``, repeats included.
+    """
     props = properties or {}
     seq_col = [F.col(seq).alias("seq")] if props else []
     shaped = records.select(src.alias("src"), dst.alias("dst"), *seq_col,
                             *[e.alias(p) for p, e in props.items()])
     shaped = shaped.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    newest = [F.max_by(F.struct(*props), "seq").alias("_p"), F.max("seq").alias("seq")] if props else []
+    out = shaped.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("listed"), *newest)
+    if seen is not None:
+        out = out.observe(seen, F.coalesce(F.sum("listed"), F.lit(0)).alias("listed"))
     if props:
-        out = (shaped.groupBy("src", "dst")
-               .agg(F.max_by(F.struct(*props), "seq").alias("_p"), F.max("seq").alias("seq"))
-               .select("src", "dst", "_p.*", "seq"))
-    else:
-        out = shaped.select("src", "dst").distinct()
+        out = out.select("src", "dst", "_p.*", "seq")
     return conform(label, out.withColumn("label", F.lit(label)))
 
 

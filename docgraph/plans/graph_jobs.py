@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgraph.operators import graph_stats
+from docgraph.operators.store import GraphStore
 from docgraph.plans.product_graph import ProductGraph
+from docgraph.session import scratch_path
 from docgraph.schema import FEEDS, METADATA_EDGE_LABELS, REVIEW_EDGE_LABELS
 from docgraph.sources.decode import decode_messages, rejected
-from docgraph.sources.messages import read_messages
+from docgraph.sources.messages import distinct_messages, read_messages
+from docgraph.streaming.loader import REJECTS_SCHEMA, REJECTS_TABLE, GraphLoader
 
 _META_OUTPUT = ["partition", "offset", "asin", "title", "description", "price", "imUrl", "brand",
                 "salesRank", "categories", "related"]
@@ -37,10 +40,29 @@ def decode_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message of the three feeds that cannot be loaded, with its reason."""
-    parts = [rejected(read_messages(spark, data_dir, topic), feed) for topic, feed in FEEDS.items()]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.dropDuplicates(["topic", "partition", "offset"])
+    """Every distinct message of the three feeds that cannot be loaded, with its reason.
+
+    The rejects are written to the quarantine table of a graph store and read back from it.
+    """
+    store = GraphStore(spark, scratch_path(spark, "quarantine"))
+    for topic, feed in FEEDS.items():
+        rejects = rejected(distinct_messages(read_messages(spark, data_dir, topic)), feed)
+        store.write_batch(REJECTS_TABLE, rejects, "rejected_messages", 0, topic)
+    return quarantine(store)
+
+
+def quarantine(store: GraphStore) -> DataFrame:
+    """The rejected messages that a store keeps: topic, partition, offset, reason, value."""
+    return store.read_side_table(REJECTS_TABLE, REJECTS_SCHEMA).select(*REJECTS_SCHEMA.names).dropDuplicates(
+        ["topic", "partition", "offset"])
+
+
+def load_labels(spark: SparkSession, data_dir: str, topic: str, *labels: str) -> GraphStore:
+    """Load some labels of one topic into a graph of their own: rejects to the quarantine, vertices
+    before the edges that use them, repeated elements upserted."""
+    store = GraphStore(spark, scratch_path(spark, "-".join(labels)))
+    GraphLoader(store, "load", "full", labels=labels).load_batch(read_messages(spark, data_dir, topic), 0)
+    return store
 
 
 # -- vertices -------------------------------------------------------------------------------------
@@ -67,7 +89,8 @@ def vertices_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertices_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Question per question id with its six declared properties."""
-    return ProductGraph(spark, data_dir).question_vertices()
+    return load_labels(spark, data_dir, "questions", "Question").vertices("Question").select(
+        "id", "key", "question", "answer", "questionType", "answerType", "timestamp", "timestampAsText")
 
 
 # -- edges ----------------------------------------------------------------------------------------
@@ -93,13 +116,14 @@ def edges_purchased_with(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edges_bought_after_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item-to-Item edges from each product's buy_after_viewing list."""
-    return ProductGraph(spark, data_dir).related("buy_after_viewing")
+    """Item-to-Item edges from each product's buy_after_viewing list, loaded after their Items."""
+    return load_labels(spark, data_dir, "metadata", "Item", "bought_after_viewing").edges("bought_after_viewing")
 
 
 def edges_has_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item-to-Category edges with the rank of each salesRank entry of a product."""
-    return ProductGraph(spark, data_dir).has_sales_rank()
+    """Item-to-Category edges with the rank of each salesRank entry of a product, loaded after the
+    Categories that they name."""
+    return load_labels(spark, data_dir, "metadata", "Item", "Category", "has_salesRank").edges("has_salesRank")
 
 
 def edges_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,8 +121,9 @@ class ProductGraph:
     def reviewed(self) -> DataFrame:
         return E.reviewed_edges(self.reviews)
 
-    def reviewed_with_properties(self, keep_votes: bool = False) -> DataFrame:
-        return E.reviewed_edges_with_properties(self.reviews, keep_votes)
+    def reviewed_with_properties(self, *properties: str, keep_votes: bool = False) -> DataFrame:
+        """reviewed edges with the named properties of the newest reviews, all if none is named."""
+        return E.reviewed_edges_with_properties(self.reviews, keep_votes, properties or tuple(E.REVIEW_PROPERTIES))
 
     def has_sales_rank(self) -> DataFrame:
         return E.has_sales_rank_edges(self.metadata)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docgraph.functions.columns import key_of
+from docgraph.functions.columns import key_of, utc_date
 from docgraph.operators import heavy_hitters, pairs, quantiles, ranking, sampling
 from docgraph.operators.vertices import category_names, related_targets, target_facts
 from docgraph.plans.product_graph import ProductGraph
@@ -23,7 +23,7 @@ def _membership(g: ProductGraph) -> DataFrame:
 
 def _per_product_reviews(g: ProductGraph) -> DataFrame:
     """Per reviewed product: reviewers, rated reviews, rating sum, vote sums (newest reviews)."""
-    edges = g.reviewed_with_properties(keep_votes=True)
+    edges = g.reviewed_with_properties("rating", keep_votes=True)
     return edges.groupBy(key_of("Item", "dst").alias("asin")).agg(
         F.count(F.lit(1)).alias("reviewers"),
         F.count("rating").alias("rated"),
@@ -69,10 +69,10 @@ def customer_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and UTC month of review: reviews and mean rating of current reviews."""
     g = ProductGraph(spark, data_dir)
-    edges = g.reviewed_with_properties().where(F.col("timestamp").isNotNull())
+    edges = g.reviewed_with_properties("rating", "timestamp").where(F.col("timestamp").isNotNull())
     per_product_month = edges.groupBy(
         key_of("Item", "dst").alias("asin"),
-        F.trunc(F.col("timestamp"), "month").alias("month")).agg(
+        F.trunc(utc_date("timestamp"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"),
         F.sum("rating").alias("rating_sum"))
     joined = per_product_month.join(_membership(g), "asin")
@@ -111,7 +111,7 @@ def price_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def helpful_reviews_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the three current reviews voted most helpful (at least 5 votes)."""
-    edges = (ProductGraph(spark, data_dir).reviewed_with_properties(keep_votes=True)
+    edges = (ProductGraph(spark, data_dir).reviewed_with_properties("helpful", keep_votes=True)
              .where(F.col("helpful").isNotNull() & (F.col("total_votes") >= 5)))
     top = ranking.top_k_per_group(
         edges, "dst", [F.col("helpful").desc(), F.col("total_votes").desc(), F.col("src").asc()], 3)
@@ -285,7 +285,7 @@ def approx_rating_quantiles_per_category(spark: SparkSession, data_dir: str) ->
     exact and moves only distinct values.
     """
     g = ProductGraph(spark, data_dir)
-    rated = g.reviewed_with_properties().where(F.col("rating").isNotNull())
+    rated = g.reviewed_with_properties("rating").where(F.col("rating").isNotNull())
     per_product = rated.groupBy(key_of("Item", "dst").alias("asin"), "rating").agg(
         F.count(F.lit(1)).alias("w"))
     per_category = (per_product.join(_membership(g), "asin")
@@ -304,7 +304,7 @@ def approx_top_reviewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_review_sample(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
     """Up to five current reviews per product, uniformly at random without replacement."""
-    edges = ProductGraph(spark, data_dir).reviewed_with_properties()
+    edges = ProductGraph(spark, data_dir).reviewed_with_properties("rating", "reviewText")
     picked = sampling.sample_per_group(edges, "dst", ["src"], 5, seed)
     return picked.select("dst", "src", "rating", "reviewText")
 

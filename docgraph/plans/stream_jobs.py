@@ -3,19 +3,21 @@ publishing clean records, stage counts of a load, and schema discovery."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docgraph.operators.store import GraphStore
 from docgraph.plans.load_jobs import topic_stream
 from docgraph.plans.product_graph import ProductGraph
-from docgraph.schema import FEEDS, RELATED_LIST_LABELS, CORE_RELATED_LISTS
-from docgraph.session import scratch_path, state_partitions
-from docgraph.sources.decode import decode_messages, document_text
+from docgraph.schema import FEEDS, METADATA_EDGE_LABELS, REVIEW_EDGE_LABELS
+from docgraph.session import scratch_path
+from docgraph.sources.decode import document_text
 from docgraph.sources.messages import TOPIC_TABLES, read_messages
 from docgraph.sources.publish import clean_metadata_messages, publish_in_arrival_order, write_topic
 from docgraph.streaming.job import message_file_stream
 from docgraph.streaming import stateful
+from docgraph.streaming.loader import GraphLoader
 
 
 def _run_to_end(query) -> None:
@@ -31,10 +33,9 @@ def stream_dedup_redeliveries(spark: SparkSession, data_dir: str, retention: str
     for topic in TOPIC_TABLES:
         s = topic_stream(spark, data_dir, topic)
         stream = s if stream is None else stream.unionByName(s)
-    with state_partitions(spark):
-        query = (stateful.dedup_redeliveries(stream, retention).writeStream.format("parquet")
-                 .option("path", f"{root}/messages").option("checkpointLocation", f"{root}/_checkpoint")
-                 .trigger(availableNow=True).start())
+    query = (stateful.dedup_redeliveries(stream, retention).writeStream.format("parquet")
+             .option("path", f"{root}/messages").option("checkpointLocation", f"{root}/_checkpoint")
+             .trigger(availableNow=True).start())
     _run_to_end(query)
     return spark.read.parquet(f"{root}/messages").select("topic", "partition", "offset", "timestamp", "value")
 
@@ -44,13 +45,12 @@ def stream_item_review_counts(spark: SparkSession, data_dir: str, retention: str
     root = scratch_path(spark, "item_review_counts")
     stats = stateful.KeyedUpdates(spark, f"{root}/stats", "asin")
     reviewers = stateful.KeyedUpdates(spark, f"{root}/reviewers", "asin")
-    with state_partitions(spark):
-        q1 = (stateful.review_stats_updates(topic_stream(spark, data_dir, "reviews"), retention)
-              .writeStream.outputMode("update").foreachBatch(stats.write)
-              .option("checkpointLocation", f"{root}/_checkpoint_stats").trigger(availableNow=True).start())
-        q2 = (stateful.reviewer_count_updates(topic_stream(spark, data_dir, "reviews"), retention)
-              .writeStream.outputMode("update").foreachBatch(reviewers.write)
-              .option("checkpointLocation", f"{root}/_checkpoint_reviewers").trigger(availableNow=True).start())
+    q1 = (stateful.review_stats_updates(topic_stream(spark, data_dir, "reviews"), retention)
+          .writeStream.outputMode("update").foreachBatch(stats.write)
+          .option("checkpointLocation", f"{root}/_checkpoint_stats").trigger(availableNow=True).start())
+    q2 = (stateful.reviewer_count_updates(topic_stream(spark, data_dir, "reviews"), retention)
+          .writeStream.outputMode("update").foreachBatch(reviewers.write)
+          .option("checkpointLocation", f"{root}/_checkpoint_reviewers").trigger(availableNow=True).start())
     _run_to_end(q1)
     _run_to_end(q2)
     return stateful.item_review_counts(stats.current(), reviewers.current())
@@ -68,11 +68,10 @@ def stream_daily_review_windows(spark: SparkSession, data_dir: str, lateness: st
     files_per_block = publish_in_arrival_order(
         spark.read.parquet(f"{data_dir.rstrip('/')}/{TOPIC_TABLES['reviews']}.parquet"), backlog)
     stream = message_file_stream(spark, backlog, max_files_per_trigger=max(files_per_block, 1))
-    with state_partitions(spark):
-        query = (stateful.daily_review_windows(stream, lateness)
-                 .writeStream.outputMode("append").format("parquet")
-                 .option("path", f"{root}/windows").option("checkpointLocation", f"{root}/_checkpoint")
-                 .trigger(availableNow=True).start())
+    query = (stateful.daily_review_windows(stream, lateness)
+             .writeStream.outputMode("append").format("parquet")
+             .option("path", f"{root}/windows").option("checkpointLocation", f"{root}/_checkpoint")
+             .trigger(availableNow=True).start())
     _run_to_end(query)
     return spark.read.parquet(f"{root}/windows")
 
@@ -87,45 +86,19 @@ def publish_clean_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows entering and leaving each stage of the core load, observed while the whole input
-    is decoded and the edges are built, per feed."""
-    rows = []
-    for topic in ("metadata", "reviews"):
-        raw = read_messages(spark, data_dir, topic)
-        seen = Observation()
-        raw = raw.observe(seen, F.count(F.lit(1)).alias("messages"))
-        distinct = raw.dropDuplicates(["topic", "partition", "offset"])
-        decoded = decode_messages(distinct, FEEDS[topic]).persist()
-        try:
-            counts = decoded.agg(F.count(F.lit(1)).alias("distinct_messages"),
-                                 F.count("reason").alias("rejected")).first()
-            rows += [(topic, "messages", seen.get["messages"]),
-                     (topic, "distinct_messages", counts["distinct_messages"]),
-                     (topic, "rejected", counts["rejected"]),
-                     (topic, "valid", counts["distinct_messages"] - counts["rejected"])]
-            valid = decoded.where(F.col("reason").isNull())
-            for label, pairs in _listed_pairs(topic, valid):
-                listed = Observation()
-                n_distinct = pairs.observe(listed, F.count(F.lit(1)).alias("n")).distinct().count()
-                rows += [(topic, f"{label}_listed", listed.get["n"]),
-                         (topic, f"{label}_distinct", n_distinct)]
-        finally:
-            decoded.unpersist()
-    schema = T.StructType([T.StructField("feed", T.StringType()), T.StructField("stage", T.StringType()),
-                           T.StructField("rows", T.LongType())])
-    return spark.createDataFrame(rows, schema)
-
-
-def _listed_pairs(topic: str, valid: DataFrame):
-    if topic == "reviews":
-        yield "reviewed", valid.select("reviewerID", "asin")
-        return
-    paths = valid.select("asin", F.explode("categories").alias("path"))
-    yield "belongs_in_category", (paths.select("asin", F.explode("path").alias("t"))
-                                  .where(F.col("t").isNotNull()))
-    for list_name in CORE_RELATED_LISTS:
-        yield RELATED_LIST_LABELS[list_name], (
-            valid.select("asin", F.explode(f"related.{list_name}").alias("t")).where(F.col("t").isNotNull()))
+    """Rows entering and leaving each stage of the core load, per feed, over the whole input.
+
+    The input is loaded as one batch, and the jobs that load it count the rows on the way.
+    """
+    loader = GraphLoader(GraphStore(spark, scratch_path(spark, "stage_counts")), "load")
+    loader.load_batch(read_messages(spark, data_dir, "metadata").unionByName(
+        read_messages(spark, data_dir, "reviews")), 0)
+    labels = {"metadata": METADATA_EDGE_LABELS, "reviews": REVIEW_EDGE_LABELS}
+    stages = [(feed, stage) for feed, of in labels.items() for stage in
+              ("messages", "distinct_messages", "rejected", "valid",
+               *[f"{label}_{end}" for label in of for end in ("listed", "distinct")])]
+    return spark.createDataFrame([(*stage, loader.stage_rows[stage]) for stage in stages],
+                                 "feed string, stage string, rows long")
 
 
 def infer_feed_schema(spark: SparkSession, data_dir: str, sampling_ratio: float = 1.0) -> DataFrame:

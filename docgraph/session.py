@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,13 +41,17 @@ def build_session(app_name: str = "docgraph", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only when neither
-    is configured, as in a local test session, a private folder is created and registered.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When neither is
+    configured, a local session gets a private folder of its own. On a cluster that would be
+    another folder on each machine, so there a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.match(r"local($|\[)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         root = tempfile.mkdtemp(prefix="docgraph-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -65,21 +69,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
-
-
-@contextmanager
-def state_partitions(spark: SparkSession):
-    """Around a stateful streaming query's first start: use at most twice the cluster's cores
-    as shuffle (and state) partitions.
-
-    A query copies the session when it starts and keeps its state partitioning in its
-    checkpoint, so the setting only needs to hold during ``start()``; it is restored after.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    cores = spark.sparkContext.defaultParallelism
-    spark.conf.set(key, str(max(1, min(int(before), 2 * cores))))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

@@ -45,17 +45,6 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
      .option("topic", topic).save())
 
 
-def publish_in_blocks(messages: DataFrame, folder: str, records_per_file: int) -> None:
-    """Lay a backlog out as a topic folder for a file stream: one file per (partition, block of
-    ``records_per_file`` offsets). A file then holds at most that many messages of one partition,
-    so a stream reading one file per trigger honours a per-partition rate cap."""
-    block = F.floor(F.col("offset") / F.lit(records_per_file)).cast("long")
-    laid = messages.select(*MESSAGE_COLUMNS).withColumn("block", block)
-    (laid.repartition("block", "partition").sortWithinPartitions("offset")
-     .withColumn("part", F.col("partition"))
-     .write.mode("overwrite").partitionBy("block", "part").parquet(folder))
-
-
 def publish_in_arrival_order(messages: DataFrame, folder: str, blocks: int = 8) -> int:
     """Append a backlog to a topic folder in ``blocks`` successive writes of arrival-time ranges.
 

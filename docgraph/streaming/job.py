@@ -23,19 +23,16 @@ from docgraph.streaming.loader import LOAD_LOG_SCHEMA, LOAD_LOG_TABLE, GraphLoad
 
 # -- sources --------------------------------------------------------------------------------------
 
-def message_file_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def message_file_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed archived as Parquet message files in ``folder``; new files are new messages.
+    """A feed archived as Parquet message files; new files are new messages.
 
-    ``max_files_per_trigger`` caps each micro-batch; with files holding at most R offsets of one
-    partition and a cap of one file, no batch takes more than R messages from a partition.
+    ``path`` is a folder, or a pattern that files and folders of files may match.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(*MESSAGE_COLUMNS)
+    return reader.load(path).select(*MESSAGE_COLUMNS)
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
@@ -85,14 +82,25 @@ class FeedLoad:
         self.run_id = run_id_for(spark, checkpoint)
         self.loader = GraphLoader(self.store, self.run_id, profile, rate_limit)
         self.labels = FULL_LABELS if profile == "full" else CORE_LABELS
+        self.rate_limit = rate_limit
         self.idle_batches = idle_batches
         self.interval_seconds = interval_seconds
-        self._batches: list[dict] = []
+        self._batches: list[set] = []
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.loader.load_batch(batch, batch_id)
-        feeds = {r[3] for r in rows if r[5] == "decode"}
-        self._batches.append({"batch_id": batch_id, "feeds": feeds, "finished": time.monotonic()})
+        """Load a micro-batch in parts that keep the rate cap.
+
+        A part holds the messages of one range of ``rate_limit`` offsets, all partitions at once,
+        so none of them gives more than that many. A part's number follows from the batch and the
+        range, so a retried batch writes the same parts again.
+        """
+        block = F.floor(F.col("offset") / self.rate_limit) if self.rate_limit else F.lit(0)
+        numbers = sorted(r[0] for r in batch.select(block.alias("block")).distinct().collect())
+        feeds = set()
+        for part, number in enumerate(numbers):
+            rows = self.loader.load_batch(batch.where(block == number), (batch_id << 24) + part)
+            feeds |= {r[3] for r in rows if r[5] == "decode"}
+        self._batches.append(feeds)
 
     def start(self, stream: DataFrame, available_now: bool = True):
         writer = (stream.writeStream.foreachBatch(self._on_batch)
@@ -103,8 +111,7 @@ class FeedLoad:
             writer = writer.trigger(processingTime=f"{self.interval_seconds} seconds")
         return writer.start()
 
-    def run(self, stream: DataFrame, feeds: tuple[str, ...], available_now: bool = True,
-            timeout_seconds: float | None = None) -> DataFrame:
+    def run(self, stream: DataFrame, feeds: tuple[str, ...], available_now: bool = True) -> DataFrame:
         """Start snapshot, load until drained (or idle), Final snapshot; returns label counts.
 
         With ``available_now`` the query processes what is present and stops by itself. Otherwise
@@ -116,9 +123,9 @@ class FeedLoad:
         query = self.start(stream, available_now)
         try:
             if available_now:
-                query.awaitTermination(timeout_seconds)
+                query.awaitTermination()
             else:
-                self._wait_until_idle(query, feeds, timeout_seconds)
+                self._wait_until_idle(query, feeds)
         finally:
             if query.isActive:
                 query.stop()
@@ -128,22 +135,19 @@ class FeedLoad:
         return self.spark.createDataFrame([(label, counts.get(label, 0)) for label in self.labels],
                                           "label string, elements bigint")
 
-    def _wait_until_idle(self, query, feeds, timeout_seconds) -> None:
+    def _wait_until_idle(self, query, feeds) -> None:
         idle = {feed: 0 for feed in feeds}
         seen = 0
-        deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
         while query.isActive:
             time.sleep(self.interval_seconds)
             new = self._batches[seen:]
             seen += len(new)
             busy = query.status.get("isDataAvailable") or query.status.get("isTriggerActive")
-            arrived = set().union(*[b["feeds"] for b in new]) if new else set()
+            arrived = set().union(*new)
             for feed in feeds:
                 idle[feed] = 0 if (feed in arrived or busy) else idle[feed] + 1
             if all(n >= self.idle_batches for n in idle.values()):
                 break
-            if deadline is not None and time.monotonic() > deadline:
-                break
 
     # -- report --------------------------------------------------------------------------------
     def load_log(self) -> DataFrame:

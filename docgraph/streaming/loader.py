@@ -18,6 +18,7 @@ Profiles:
 from __future__ import annotations
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -43,6 +44,11 @@ LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("rate_limit", T.IntegerType()), T.StructField("logged_at", T.TimestampType()),
 ])
 REJECTS_TABLE = "_rejects"
+REJECTS_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
 LOAD_LOG_TABLE = "_load_log"
 PROFILES = ("core", "full")
 
@@ -77,7 +83,8 @@ class GraphLoader:
 
     def __init__(self, store: GraphStore, run_id: str, profile: str = "core",
                  rate_limit: int | None = None, parallel_writes: bool = True,
-                 decode_partitions: int | None = None):
+                 decode_partitions: int | None = None, labels: tuple[str, ...] | None = None):
+        """``labels`` restricts what is written to some labels; the profile's others are left out."""
         if profile not in PROFILES:
             raise ValueError(f"unknown profile {profile!r}")
         self.store = store
@@ -89,6 +96,9 @@ class GraphLoader:
         # A topic with few partitions hands over few, large input partitions; spreading the
         # raw messages round-robin first lets every core decode.
         self.decode_partitions = decode_partitions
+        self.labels = labels
+        #: Rows per (feed, stage) over all batches, counted by the jobs that load them.
+        self.stage_rows: Counter = Counter()
 
     # -- phases --------------------------------------------------------------------------------
     def _write(self, log: PhaseLog, feed: str, phase: str, kind: str, table: str,
@@ -97,13 +107,17 @@ class GraphLoader:
 
     def _write_group(self, log: PhaseLog, feed: str, writes: list[tuple]) -> None:
         """Write several tables of one batch concurrently; log a phase row for each, in order."""
+        writes = [w for w in writes if self.labels is None or w[2] in self.labels]
 
-        def task(phase, kind, table, rows):
+        def task(phase, kind, table, rows, listed=None):
             def run():
                 obs = Observation()
                 started = time.perf_counter()
                 self.store.write_batch(table, rows.observe(obs, F.count(F.lit(1)).alias("rows")),
                                        self.run_id, log.batch_id, feed)
+                if listed:
+                    self.stage_rows[feed, f"{table}_distinct"] += obs.get["rows"]
+                    self.stage_rows[feed, f"{table}_listed"] += listed.get["listed"]
                 return phase, kind, time.perf_counter() - started, obs.get["rows"]
             return run
 
@@ -123,11 +137,14 @@ class GraphLoader:
         cached.append(decoded)
         # One job decodes the batch into the cache, writes the rejects and counts the valid records.
         obs = Observation()
-        observed = decoded.observe(obs, F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"))
+        observed = decoded.observe(obs, F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
+                                   F.count("reason").alias("rejected"))
         rejects = observed.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "reason", "value")
         self.store.write_batch(REJECTS_TABLE, rejects, self.run_id, log.batch_id, feed_name)
         valid = with_seq(decoded.where(F.col("reason").isNull()).drop("reason", "value"))
+        self.stage_rows[feed_name, "valid"] += obs.get["valid"]
+        self.stage_rows[feed_name, "rejected"] += obs.get["rejected"]
         log.add(feed_name, "decode", "decode", time.perf_counter() - started, obs.get["valid"])
         return valid
 
@@ -153,15 +170,17 @@ class GraphLoader:
             ("Item vertices", "vertex", "Item", described.unionByName(stubs)),
             ("Category vertices", "vertex", "Category", categories)])
 
+        listed = Observation()
         edge_writes = [("belongs_in_category edges", "edge", "belongs_in_category",
                         edge_rows(names, "belongs_in_category", element_id("Item", "asin"),
-                                  element_id("Category", "name")))]
+                                  element_id("Category", "name"), seen=listed), listed)]
         for list_name in lists:
             label = RELATED_LIST_LABELS[list_name]
             pairs = (meta.select("asin", "seq", F.explode(f"related.{list_name}").alias("target"))
                      .where(F.col("target").isNotNull()))
-            edges = edge_rows(pairs, label, element_id("Item", "asin"), element_id("Item", "target"))
-            edge_writes.append((f"{label} edges", "edge", label, edges))
+            listed = Observation()
+            edges = edge_rows(pairs, label, element_id("Item", "asin"), element_id("Item", "target"), seen=listed)
+            edge_writes.append((f"{label} edges", "edge", label, edges, listed))
         if full:
             ranks = meta.select("asin", "seq", F.explode("salesRank").alias("category", "rank"))
             fits = F.col("rank").between(-(1 << 31), (1 << 31) - 1)
@@ -176,6 +195,7 @@ class GraphLoader:
                                 {"name": F.col("reviewerName")})
         vertex_writes = [("Customer vertices", "vertex", "Customer", customers)]
         src, dst = element_id("Customer", "reviewerID"), element_id("Item", "asin")
+        listed = Observation()
         if self.profile == "full":
             reviewed_items = conform("Item", reviews.select(F.col("asin").alias("key")).distinct()
                                      .select(element_id("Item", "key").alias("id"), "key",
@@ -186,11 +206,11 @@ class GraphLoader:
                      "timestamp": seconds_to_timestamp("unixReviewTime"),
                      "timestampAsText": F.col("reviewTime"),
                      "helpful": helpful_ratio("helpful")}
-            edges = edge_rows(reviews, "reviewed", src, dst, props)
+            edges = edge_rows(reviews, "reviewed", src, dst, props, seen=listed)
         else:
-            edges = edge_rows(reviews, "reviewed", src, dst)
+            edges = edge_rows(reviews, "reviewed", src, dst, seen=listed)
         self._write_group(log, "reviews", vertex_writes)
-        self._write(log, "reviews", "reviewed edges", "edge", "reviewed", edges)
+        self._write_group(log, "reviews", [("reviewed edges", "edge", "reviewed", edges, listed)])
 
     def _questions(self, log: PhaseLog, questions: DataFrame) -> None:
         props = {"question": F.col("question"), "answer": F.col("answer"),
@@ -209,12 +229,18 @@ class GraphLoader:
         log = PhaseLog(self.run_id, batch_id, self.rate_limit)
         if self.decode_partitions:
             messages = messages.repartition(self.decode_partitions)
+        seen = Observation()
+        messages = messages.observe(seen, *[F.count(F.when(F.col("topic") == f, 1)).alias(f) for f in FEEDS])
         batch = distinct_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
         cached = [batch]
         try:
             present = {r["topic"]: r["n"] for r in
                        batch.groupBy("topic").agg(F.count(F.lit(1)).alias("n")).collect()}
 
+            for feed in present:  # without any message, nothing was observed
+                self.stage_rows[feed, "messages"] += seen.get[feed]
+                self.stage_rows[feed, "distinct_messages"] += present[feed]
+
             def load_feed(feed):
                 def run():
                     feed_log = PhaseLog(self.run_id, batch_id, self.rate_limit)

@@ -78,12 +78,10 @@ def test_idle_feeds_stop_the_load_from_the_caller(spark, scratch):
                    interval_seconds=0.5)
     counts = {r["label"]: r["elements"] for r in
               job.run(message_file_stream(spark, topic), ("metadata", "reviews"),
-                      available_now=False, timeout_seconds=120).collect()}
+                      available_now=False).collect()}
     assert counts["reviewed"] == 3
-    phases = [r["phase"] for r in job.load_log().orderBy("batch_id", "step").collect()]
-    assert phases[0] == "Final" or "Start" in phases
-    report = job.report().collect()
-    assert {r["phase"] for r in report} >= {"Start", "Final", "decode", "reviewed edges"}
+    phases = [r["phase"] for r in job.report().orderBy("batch_order", "step").collect()]
+    assert phases == ["Start", "decode", "Customer vertices", "reviewed edges", "Final"]
 
 
 def test_daily_windows_close_and_drop_late_reviews(spark, scratch):

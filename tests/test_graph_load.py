@@ -146,7 +146,7 @@ def test_compaction_keeps_every_element_and_value(spark, scratch):
 
 
 def test_resumed_load_equals_an_uninterrupted_load(spark, scratch, data_root):
-    from docgraph.plans.feed_reports import unprocessed_messages
+    from docgraph.plans.feed_reports import messages_by_position
     from docgraph.plans.load_jobs import resume_load
     from docgraph.sources.messages import read_messages, read_table
     sf = f"{data_root}/sf0.001"
@@ -155,7 +155,7 @@ def test_resumed_load_equals_an_uninterrupted_load(spark, scratch, data_root):
     whole = _load(spark, f"{scratch}/whole", "core", [everything])
     commits = read_table(spark, sf, "feed_commits")
     query_id = commits.select("query_id").first()["query_id"]
-    remaining = unprocessed_messages(everything, commits, query_id)
+    remaining = messages_by_position(everything, commits, query_id)
     processed = everything.join(remaining.select("topic", "partition", "offset"),
                                 ["topic", "partition", "offset"], "left_anti")
     assert processed.count() > 0 and remaining.count() > 0
