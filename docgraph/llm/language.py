@@ -16,6 +16,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,8 @@ from docgraph.llm.tables import held_out, read_table, without_columns
 
 UNDETERMINED = "und"
 
-#: Words that a task remembers or counts at once.
-REMEMBERED_WORDS = 400_000
+#: Words that a Python worker remembers or counts at once, about 200 bytes each.
+REMEMBERED_WORDS = 1_000_000
 #: Texts that are split into words at once.
 TEXTS_AT_ONCE = 400
 #: Longer runs of letters are scored in parts.
@@ -42,9 +43,19 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 22
 
 
-def letter_runs(stretch: str) -> list[str]:
-    """The words to score in a stretch of text without spaces."""
-    runs = [stretch.lower()] if stretch.isalpha() else _LETTERS.findall(stretch.lower())
+#: ASCII letters and parts of other characters stay, all else becomes a space.
+_SPACED = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
+
+
+def stretches(text: str) -> list[bytes]:
+    """The text in lower case, cut at all ASCII characters that are no letters."""
+    return text.lower().encode("utf-8", "surrogatepass").translate(_SPACED).split()
+
+
+def letter_runs(stretch: bytes) -> list[str]:
+    """The words to score in a stretch: its letters, without other non-ASCII characters."""
+    text = stretch.decode("utf-8", "surrogatepass")
+    runs = [text] if text.isalpha() else _LETTERS.findall(text)
     return [r[i:i + LONGEST_WORD] for r in runs for i in range(0, len(r), LONGEST_WORD)]
 
 
@@ -140,7 +151,7 @@ class Lattice:
         return np.bincount(arcs[2], reach[arcs[0]] * p[arcs[2], 0] * rest[arcs[1]], self.unknown + 1)
 
 
-@dataclass
+@dataclass(eq=False)
 class LanguageModel:
     vocabulary: str
     languages: list[str]
@@ -158,9 +169,9 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, text: str = "text", l
         lattice, seen = Lattice(vocabulary(vocabulary_path)), {}
 
         def expected():
-            for language, stretches in seen.items():
+            for language, counts in seen.items():
                 words = Counter()
-                for stretch, n in stretches.items():
+                for stretch, n in counts.items():
                     for run in letter_runs(stretch):
                         words[run] += n
                 if words:
@@ -171,7 +182,7 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, text: str = "text", l
 
         for batch in batches:
             for language, t in zip(batch["lang"], batch["text"]):
-                seen.setdefault(language, Counter()).update(t.split())
+                seen.setdefault(language, Counter()).update(stretches(t))
                 if sum(map(len, seen.values())) > REMEMBERED_WORDS:
                     yield from expected()
         yield from expected()
@@ -186,38 +197,48 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, text: str = "text", l
     return LanguageModel(vocabulary_path, languages, table / table.sum(axis=0, keepdims=True))
 
 
+@lru_cache(maxsize=1)
+def _word_scores(model: LanguageModel) -> _WordScores:
+    """Kept from task to task while a worker lives."""
+    return _WordScores(model)
+
+
 class _WordScores:
-    """Log probabilities of stretches of text by language, and whether they have letters."""
+    """Log probabilities of stretches of text by language, and their number of words.
+
+    A word is scored once, whatever its case and the signs around it.
+    """
 
     def __init__(self, model: LanguageModel):
         self.lattice, self.model = Lattice(vocabulary(model.vocabulary)), model
         self.forget()
 
     def forget(self):
-        self.rows, self.table = {}, np.zeros((0, len(self.model.languages) + 1))
-
-    def learn(self, stretches: list[str]):
-        runs = [letter_runs(s) for s in stretches]
-        words = [w for r in runs for w in r]
-        table = np.zeros((len(stretches), self.table.shape[1]))
-        if words:
-            arcs, first, last = self.lattice.arcs(words)
+        self.rows, self.table = {}, np.zeros((0, len(self.model.languages) + 1), np.float32)
+
+    def learn(self, unknown: list[bytes]):
+        runs = {s: letter_runs(s) for s in unknown}
+        new = [*{w for own in runs.values() for w in own if w.encode() not in self.rows}]
+        if new:
+            arcs, first, last = self.lattice.arcs(new)
             scores = np.log(self.lattice.forward(arcs, first, last, self.model.probability)[last])
-            of = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-            for i in range(scores.shape[1]):
-                table[:, i] = np.bincount(of, scores[:, i], len(runs))
-            table[:, -1] = [len(r) > 0 for r in runs]
-        self.rows.update(zip(stretches, range(len(self.table), len(self.table) + len(stretches))))
-        self.table = np.concatenate([self.table, table])
+            self._add([w.encode() for w in new], np.column_stack([scores, np.ones(len(new))]))
+        mixed = [s for s in unknown if s not in self.rows]
+        self._add(mixed, [self.table[[self.rows[w.encode()] for w in runs[s]]].sum(axis=0) for s in mixed])
+
+    def _add(self, stretches: list[bytes], scores):
+        if len(stretches):
+            self.rows.update(zip(stretches, range(len(self.table), len(self.table) + len(stretches))))
+            self.table = np.concatenate([self.table, np.asarray(scores, np.float32)])
 
     def of(self, texts: list[str]) -> np.ndarray:
-        split = [t.split() for t in texts]
+        split = [stretches(t) for t in texts]
         new = set().union(*split)
         if len(self.rows) + len(new) > REMEMBERED_WORDS:
             self.forget()
         self.learn([s for s in new if s not in self.rows])
         get = self.rows.__getitem__
-        return np.stack([self.table[np.fromiter(map(get, s), np.int64, len(s))].sum(axis=0) for s in split])
+        return np.stack([self.table[np.fromiter(map(get, s), np.int64, len(s))].sum(axis=0, dtype=float) for s in split])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -232,7 +253,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     @F.pandas_udf("lang_pred string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words, languages = _WordScores(sent.value), np.array([*sent.value.languages, UNDETERMINED], object)
+        words, languages = _word_scores(sent.value), np.array([*sent.value.languages, UNDETERMINED], object)
         for texts in batches:
             parts = [words.of([t or "" for t in texts[i:i + TEXTS_AT_ONCE]])
                      for i in range(0, len(texts), TEXTS_AT_ONCE)]
