@@ -51,6 +51,54 @@ def document_text(feed: FeedSpec, value: Column) -> Column:
     return literal_to_json(value) if feed.literal_notation else value
 
 
+def _shape(text: Column, feed: FeedSpec) -> Column:
+    """The document with ``~`` for each text value and unknown name, and after each declared name.
+
+    The JSON reader takes numbers, objects and lists for text and stops at the end of the first
+    object; what is left here shows both.
+    """
+    quoted = ['"[^"]*+"', "'[^']*+'"] if feed.literal_notation else ['"[^"]*+"']
+    string = "|".join(quoted)
+    plain = F.regexp_replace(text, r"(?s)\\.", "_")
+    names = "|".join(f.name for f in _all_fields(feed.schema))
+    return F.regexp_replace(plain, rf"""(["'](?:{names})["'])(?=\s*:)|{string}""", "$1~")
+
+
+def _all_fields(schema: T.StructType) -> list[T.StructField]:
+    """Declared fields, those of nested records after their record."""
+    return [one for f in schema.fields for one in
+            [f, *(_all_fields(f.dataType) if isinstance(f.dataType, T.StructType) else [])]]
+
+
+def _fields_pattern(names: list[str]) -> str:
+    return rf"""["'](?:{'|'.join(names)})["']~\s*:\s*"""
+
+
+def _trailing_text(shape: Column) -> Column:
+    """Whether something follows the document's object (nested up to six levels)."""
+    inner = r"\{[^{}]*+\}"
+    for _ in range(5):
+        inner = rf"\{{(?:[^{{}}]|{inner})*+\}}"
+    return shape.rlike(rf"(?s)^\s*{inner}\s*\S")
+
+
+def _wrong_text(shape: Column, schema: T.StructType) -> Column:
+    """Whether a field declared as text, or as lists of text, holds anything else."""
+    texts, lists, maps = [], [], []
+    for field in _all_fields(schema):
+        kind = field.dataType
+        while isinstance(kind, T.ArrayType):
+            kind = kind.elementType
+        if isinstance(kind, T.StringType):
+            (texts if kind is field.dataType else lists).append(field.name)
+        elif isinstance(kind, T.MapType):
+            maps.append(field.name)
+    if maps:  # names inside a map are data, not fields
+        shape = F.regexp_replace(shape, _fields_pattern(maps) + r"\{[^{}]*+\}", "")
+    wrong = shape.rlike(_fields_pattern(texts) + r"(?!~|null|\s)")
+    return wrong | shape.rlike(_fields_pattern(lists) + r"(?:[\[\]~,\s]|null)*+[-0-9tf{]") if lists else wrong
+
+
 def decode_messages(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     """Message columns, every declared field of the record, and ``reason`` (null when valid)."""
     options = _json_options(feed)
@@ -65,11 +113,13 @@ def decode_messages(messages: DataFrame, feed: FeedSpec) -> DataFrame:
         F.when(F.col("_doc").isNull(), F.lit("unparsable"))
         .when(F.col(f"_doc.{CORRUPT}").isNotNull()
               & (loose.isNull() | loose.getField(CORRUPT).isNotNull()), F.lit("unparsable"))
-        .when(F.col(f"_doc.{CORRUPT}").isNotNull(), F.lit("wrong_type"))
+        .when(_trailing_text(F.col("_shape")), F.lit("unparsable"))
+        .when(F.col(f"_doc.{CORRUPT}").isNotNull() | _wrong_text(F.col("_shape"), feed.schema), F.lit("wrong_type"))
         .when(key_missing, F.lit("missing_key"))
     )
     message_cols = [c for c in messages.columns if c != "_doc"]
-    parsed = messages.select(*message_cols, F.inline(F.array(F.struct(strict.alias("_doc")))))
+    parsed = messages.select(*message_cols, F.inline(F.array(F.struct(
+        strict.alias("_doc"), _shape(text, feed).alias("_shape")))))
     return (parsed
             .select(*message_cols,
                     *[F.col(f"_doc.{f.name}").alias(f.name) for f in feed.schema.fields],

@@ -135,3 +135,23 @@ def test_clean_records_parse_back_to_the_source_records(spark):
         key, back = got[offset]
         assert key == source["asin"]
         assert back == {k: (float(v) if k == "price" else v) for k, v in source.items()}
+
+
+def test_other_values_in_text_fields_and_text_after_the_document_are_rejected(spark):
+    metadata = {
+        "{'asin': 5, 'title': 7}": "wrong_type", "{'asin': 'A', 'title': ['x']}": "wrong_type",
+        "{'asin': 'A', 'related': {'also_bought': ['B', 5]}}": "wrong_type",
+        "{'asin': 'A', 'categories': [['B', null], [3]]}": "wrong_type", "{'asin': 'A', 'brand': {'x': 1}}": "wrong_type",
+        "{'asin': 'A'} more": "unparsable", "{'asin': 'A'}{'asin': 'B'}": "unparsable",
+        "{'asin': 'A', 'title': null, 'salesRank': {'title': 5, 'a}b{': 6}} ": None,
+        "{'asin': 'A', 'title': \"it's 'title': 5\", 'brand': 'a \\'brand\\': 7 {'}": None,
+        "{'asin': 'A', 'description': '" + "\\x41 \\' } " * 5000 + "', 'categories': [[]], 'related': {}, 'other': {'a': {'b': [1]}}}": None,
+    }
+    reviews = {
+        '{"reviewerID": "R", "asin": "A", "summary": 4}': "wrong_type", '{"reviewerID": "R", "asin": "A"} x': "unparsable",
+        '{"reviewerID": "R", "asin": "A", "reviewText": "say \\"summary\\": 4, it\'s", "helpful": [1, 2]}': None,
+    }
+    for feed, cases in ((METADATA_FEED, metadata), (REVIEWS_FEED, reviews)):
+        messages = make_messages(spark, feed.topic, list(cases))
+        got = {r["value"]: r["reason"] for r in decode_messages(messages, feed).collect()}
+        assert got == cases
