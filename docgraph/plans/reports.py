@@ -204,7 +204,8 @@ def sales_rank_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per related list: records, entries, null, self and repeated entries, distinct edges."""
+    """Per related list, also those that no record has: records, entries, null, self and repeated
+    entries, distinct edges."""
     meta = ProductGraph(spark, data_dir).records("metadata", distinct=True)
     lists = meta.select("asin", F.explode(F.array(*[
         F.struct(F.lit(n).alias("list"), F.col(f"related.{n}").alias("items"))
@@ -222,11 +223,10 @@ def related_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("repeats").alias("repeated_entries"))
     edges = (related_targets(meta, RELATED_LISTS).select("list", "asin", "target").distinct()
              .groupBy("list").agg(F.count(F.lit(1)).alias("edges")))
-    return (stats.join(edges, "list", "left")
-            .select("list", "records", *[F.col(c).cast("long").alias(c) for c in
-                                         ("entries", "null_entries", "self_entries",
-                                          "repeated_entries")],
-                    F.coalesce(F.col("edges"), F.lit(0)).alias("edges")))
+    every = spark.range(1).select(F.explode(F.array(*map(F.lit, RELATED_LISTS))).alias("list"))
+    return (every.join(stats, "list", "left").join(edges, "list", "left")
+            .select("list", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+                              ("records", "entries", "null_entries", "self_entries", "repeated_entries", "edges")]))
 
 
 def dangling_related_targets(spark: SparkSession, data_dir: str) -> DataFrame:
