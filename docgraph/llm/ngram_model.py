@@ -146,19 +146,24 @@ def _unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data, "u8"), dtype=np.uint64)
 
 
-def _pair_keys(words: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _pair_width(tokens: int) -> int:
+    """Bits of a pair's key: enough that one unknown pair in a million is taken for a known one."""
+    return min(64, max(40, tokens.bit_length() + 20))
+
+
+def _pair_keys(words: np.ndarray, first: np.ndarray, second: np.ndarray, width: int) -> np.ndarray:
     """Keys of pairs of word numbers. A context is a word with one of 4096 shares of its possible
     successors, so that no section has to hold all that follows a very frequent word."""
     follower = words[second]
     context = (words[first] ^ (follower >> np.uint64(52)) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-    return (context ^ context >> np.uint64(32)) & ~np.uint64((1 << _SUCCESSOR_BITS) - 1) | (
-        follower & np.uint64((1 << _SUCCESSOR_BITS) - 1))
+    context = (context ^ context >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - width + _SUCCESSOR_BITS)
+    return context << np.uint64(_SUCCESSOR_BITS) | follower & np.uint64((1 << _SUCCESSOR_BITS) - 1)
 
 
 class _Chunk:
     """A chunk's tokens, with its different words and pairs in the order of their keys."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, width: int):
         self.lengths, tokens = _unpacked(row["lengths"], "i8"), _unpacked(row["tokens"], "u4")
         words = np.frombuffer(row["words"], np.uint64)
         order = np.argsort(words)
@@ -168,7 +173,7 @@ class _Chunk:
         self.end = place[0]
         before = np.concatenate([[self.end], self.tokens[:-1]])
         self.before = before
-        self.pairs, self.pair = np.unique(_pair_keys(self.words, before, self.tokens), return_inverse=True)
+        self.pairs, self.pair = np.unique(_pair_keys(self.words, before, self.tokens, width), return_inverse=True)
         self.trained = np.repeat(~np.array(row["held_out"], bool), self.lengths)
 
 
@@ -207,17 +212,17 @@ def _make_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk(keys, held, tokens, numbers)
 
 
-def _questions(bits: int):
+def _questions(bits: int, width: int):
     """For each chunk, its words and pairs with their training counts, by section: the first bits
     of their keys."""
     def ask(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                chunk = _Chunk(row)
+                chunk = _Chunk(row, width)
                 rows = []
-                for level, keys, of in ((1, chunk.words, chunk.tokens), (2, chunk.pairs, chunk.pair)):
+                for level, size, keys, of in ((1, 64, chunk.words, chunk.tokens), (2, width, chunk.pairs, chunk.pair)):
                     counts = np.bincount(of[chunk.trained], minlength=len(keys)).astype(np.uint32)
-                    section = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+                    section = (keys >> np.uint64(size - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
                     edges = np.searchsorted(section, np.arange((1 << bits) + 1))
                     rows += [(s, level, row["chunk"], _packed_keys(keys[a:b]), _packed(counts[a:b]))
                              for s, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
@@ -259,12 +264,12 @@ def _advantage(pairs: np.ndarray, words: np.ndarray, chance: np.ndarray) -> np.n
     return np.minimum(np.log2(np.maximum(words, 1)).astype(np.int64), 30) + (words > 0) << 11 | steps
 
 
-def _judged(n: int, v: int):
+def _judged(n: int, v: int, width: int):
     """Per chunk: its documents' counts and base scores, each token's advantage, and how often each
     advantage occurs when training tokens are left out of their own counts."""
     def judge(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
-        chunk = _Chunk(row)
+        chunk = _Chunk(row, width)
         replies = sorted(right.to_pylist(), key=lambda r: (r["level"], r["section"]))
         words = np.concatenate([_unpacked(r["found"], "i8") for r in replies if r["level"] == 1])
         pairs = COUNTS[np.concatenate([_unpacked(r["found"], "u1") for r in replies if r["level"] == 2])]
@@ -317,12 +322,13 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", held_o
                                                        "lengths binary, tokens binary, words binary, n_tokens long"))
     total = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     bits = max(total // SECTION_KEYS, 0).bit_length()
-    asked = chunks.mapInArrow(_questions(bits), "section long, level int, chunk long, keys binary, counts binary")
+    width = _pair_width(total)
+    asked = chunks.mapInArrow(_questions(bits, width), "section long, level int, chunk long, keys binary, counts binary")
     answers = materialize(asked.groupBy("section").applyInArrow(
         _answer, "chunk long, level int, section long, found binary, n long, v long"))
     n, v = answers.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     judged = materialize(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _judged(n, v), f"keys array<{kind}>, held_out array<boolean>, n_tokens array<long>, n_known array<long>, "
+        _judged(n, v, width), f"keys array<{kind}>, held_out array<boolean>, n_tokens array<long>, n_known array<long>, "
                              "base_score array<double>, seen binary, classes array<long>, times array<long>"))
     classes = judged.select(F.explode(F.arrays_zip("classes", "times")).alias("c")).groupBy("c.classes").agg(
         F.sum("c.times").alias("times")).toPandas()
