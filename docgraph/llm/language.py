@@ -16,7 +16,6 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,12 +23,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docgraph.llm.tables import held_out, read_table, without_columns
+from docgraph.llm.tables import held_out, keep_in_worker, read_table, without_columns
 
 UNDETERMINED = "und"
 
 #: Words that a Python worker remembers or counts at once, about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+#: Words whose segmentations are summed at once, about 1.5 KB each.
+WORDS_AT_ONCE = 40_000
 #: Texts that are split into words at once.
 TEXTS_AT_ONCE = 400
 #: Longer runs of letters are scored in parts.
@@ -67,6 +68,10 @@ def vocabulary(path: str) -> list[str]:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
 
 
+def _lattice(path: str) -> Lattice:
+    return Lattice(vocabulary(path))
+
+
 class Lattice:
     """All ways to cut words into pieces, as arcs between positions."""
 
@@ -166,7 +171,7 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, text: str = "text", l
     and language.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice, seen = Lattice(vocabulary(vocabulary_path)), {}
+        lattice, seen = keep_in_worker(_lattice, vocabulary_path), {}
 
         def expected():
             for language, counts in seen.items():
@@ -175,7 +180,9 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, text: str = "text", l
                     for run in letter_runs(stretch):
                         words[run] += n
                 if words:
-                    n = lattice.expected([*words], np.fromiter(words.values(), float, len(words)))
+                    every, times = [*words], np.fromiter(words.values(), float, len(words))
+                    n = sum(lattice.expected(every[i:i + WORDS_AT_ONCE], times[i:i + WORDS_AT_ONCE])
+                            for i in range(0, len(every), WORDS_AT_ONCE))
                     piece = np.flatnonzero(n)
                     yield pd.DataFrame({"lang": language, "piece": piece, "n": n[piece]})
             seen.clear()
@@ -197,12 +204,6 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, text: str = "text", l
     return LanguageModel(vocabulary_path, languages, table / table.sum(axis=0, keepdims=True))
 
 
-@lru_cache(maxsize=1)
-def _word_scores(model: LanguageModel) -> _WordScores:
-    """Kept from task to task while a worker lives."""
-    return _WordScores(model)
-
-
 class _WordScores:
     """Log probabilities of stretches of text by language, and their number of words.
 
@@ -253,7 +254,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     @F.pandas_udf("lang_pred string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words, languages = _word_scores(sent.value), np.array([*sent.value.languages, UNDETERMINED], object)
+        words, languages = keep_in_worker(_WordScores, sent.value), np.array([*sent.value.languages, UNDETERMINED], object)
         for texts in batches:
             parts = [words.of([t or "" for t in texts[i:i + TEXTS_AT_ONCE]])
                      for i in range(0, len(texts), TEXTS_AT_ONCE)]

@@ -16,7 +16,6 @@ import os
 from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docgraph.llm.tables import read_table
+from docgraph.llm.tables import keep_in_worker, read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -43,12 +42,6 @@ REMEMBERED_WORDS = 1_000_000
 _WORD_AND_SIGNS = regex.compile(r"(\p{L}+)([^\s\p{L}\p{N}']*)")
 
 
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> _WordIds:
-    """Kept from task to task while a worker lives."""
-    return _WordIds(path)
-
-
 class _WordIds(dict):
     """Token ids, as unsigned 32-bit integers, of stretches without spaces.
 
@@ -173,7 +166,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     columns are not carried. ``tokenizer`` is a file that every worker can open.
     """
     def run(batches):
-        words = _word_ids(tokenizer)
+        words = keep_in_worker(_WordIds, tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 36
         kind = None

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgraph.session import checkpoint_root
 
-#: Rows per Arrow batch for operators that work on whole texts; bounds a Python worker's memory.
-TEXT_BATCH_ROWS = 1000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -21,6 +20,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_kept: list = []
+
+
+def keep_in_worker(make: Callable, argument):
+    """``make(argument)``, kept from task to task in a Python worker until another is asked for.
+
+    Only one is kept at a time, so that the stages of a pipeline don't add up their memory.
+    """
+    if not _kept or _kept[:2] != [make, argument]:
+        _kept.clear()
+        _kept.extend([make, argument, make(argument)])
+    return _kept[2]
+
+
 def held_out(key: str, folds: int, fold: int) -> Column:
     """Whether a row is kept from learning: its key's CRC-32 falls into the given fold."""
     return F.crc32(F.col(key).cast("string")) % folds == fold
