@@ -24,6 +24,9 @@ from docgraph.llm.tables import materialize, read_table, without_columns
 #: Texts with second draws are broadcast up to this number and shuffled beyond it.
 BROADCAST_TEXTS = 50_000
 
+#: Draws of a value that keep its length. Each further one is longer, so surrogates never run out.
+DRAWS_OF_SAME_LENGTH = 4
+
 #: Titles before a name, by the gender they tell.
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m",
           "Madame": "f", "Mme": "f", "Señor": "m", "Señora": "f", "Sra": "f", "Господин": "m", "Госпожа": "f"}
@@ -41,7 +44,8 @@ SURNAMES = {("latin", "m"): ("bdfgklmnprstv", "aeiou", "mar"), ("latin", "f"): (
 
 _DIGIT = re.compile(r"[0-9]")
 _EMAIL = re.compile(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
-_SECRET = re.compile(r"""(?i)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?([\w+/=-]{8,})""")
+#: Blank form fields and ruled lines hold no letter or digit, so they are no secrets.
+_SECRET = re.compile(r"""(?i)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?((?=[+/=_-]*[^\W_])[\w+/=-]{8,})""")
 _NUMBER = re.compile(
     r"(?<!\w)(?<!\d\.)(?:(?P<ip>(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))"
     r"|(?P<card>\d{4}([ -]?)\d{4}\3\d{4}\3\d{1,7}(?!\w))"
@@ -121,11 +125,12 @@ def draw_surrogate(kind: str, normal: str, secret: str, attempt: int = 0) -> str
     seed = hashlib.blake2b(f"{kind}\0{normal}\0{attempt}".encode("utf-8", "surrogatepass"),
                            key=hashlib.sha256(secret.encode()).digest()).digest()
     rng = random.Random(int.from_bytes(seed))
+    longer = max(0, attempt + 1 - DRAWS_OF_SAME_LENGTH)
 
     def like(text: str) -> str:
         hexadecimal = not set(text.lower()) - set("0123456789abcdef")
         letters = "abcdef" if hexadecimal else "abcdefghijklmnopqrstuvwxyz"
-        pick = lambda c: (rng.choice("0123456789") if c.isdigit() else c if not c.isalpha()
+        pick = lambda c: (rng.choice("0123456789") if c.isnumeric() else c if not c.isalpha()
                           else rng.choice(letters).upper() if c.isupper() else rng.choice(letters))
         return "".join(map(pick, text))
 
@@ -135,14 +140,14 @@ def draw_surrogate(kind: str, normal: str, secret: str, attempt: int = 0) -> str
     if kind == "ip":
         return ".".join(str(rng.randint(1, 254)) for _ in range(4))
     if kind == "card":
-        digits = like(normal)[:-1]
+        digits = like(normal + "0" * longer)[:-1]
         return next(digits + d for d in "0123456789"
                     if (_check_sum(digits + d) == 0) == (_check_sum(normal) == 0))
     if kind == "phone":
         country, _, rest = normal.partition("-")
-        return f"{country}-{like(rest)}"
+        return f"{country}-{like(rest + '0' * longer)}"
     if kind == "secret":
-        return like(normal)
+        return like(normal + "a" * longer)
     part, gender = kind.split("-")
     script = _script(normal)
     if part == "given":
@@ -156,7 +161,7 @@ def _written(raw: str, kind: str, surrogate: str) -> str:
     if kind not in ("card", "phone"):
         return surrogate
     digits = iter(surrogate.replace("-", ""))
-    return "".join(next(digits) if c.isdigit() else c for c in raw)
+    return "".join(next(digits) if c.isdigit() else c for c in raw) + "".join(digits)
 
 
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:

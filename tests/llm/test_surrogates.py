@@ -70,6 +70,18 @@ def test_second_draws_reach_their_texts(spark, monkeypatch, limit):
     assert len(set(new[:-1])) == len(new) - 1
 
 
+def test_blank_fields_are_no_secrets(spark):
+    blank = ["Password: ________", "api_key=--------", "Token:\n----------\nnext"]
+    assert run(spark, blank) == (blank, [0, 0, 0])
+
+
+def test_values_with_few_surrogates_get_longer_ones(spark):
+    """More secrets than there are with one digit between signs."""
+    texts = [f"password: {d}_______" for d in range(10)]
+    new, counts = run(spark, texts)
+    assert counts == [1] * 10 and len({*new, *texts}) == 20
+
+
 def test_odd_rows(spark):
     texts = [None, "", "no data", "a" * 50000 + " x@y.example.com " + "b" * 50000, "x@y.example.com", "x@y.example.com"]
     new, counts = run(spark, texts)
