@@ -17,7 +17,7 @@ from docgraph.llm.language import UNDETERMINED, identify_languages, learn_langua
 from docgraph.llm.near_duplicates import near_duplicates
 from docgraph.llm.packing import pack_documents
 from docgraph.llm.surrogates import replace_personal_data
-from docgraph.llm.tables import materialize, read_table
+from docgraph.llm.tables import read_table
 from docgraph.session import scratch_path
 
 #: Environment variable with the secret that surrogates are drawn with.
@@ -43,18 +43,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the least id of each group of near-duplicates.
+    """One row of each group of near-duplicates: the one with the least id.
 
-    Of rows that repeat an id one stays. Documents without an id can't be told apart and stay.
+    Ids may repeat or be missing, so rows are told apart by a number of their own, which is written
+    with them. A row without an id stays only if no other in its group has one.
     """
-    groups = materialize(near_duplicates(docs))
-    gone = groups.where("component <> doc_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    repeated = groups.where("component = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if not repeated.isEmpty():
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
-            kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(docs.columns)
+    path = scratch_path(spark, "numbered-documents")
+    _whole(docs, F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    place = F.struct(F.isnull("document.doc_id").alias("unnamed"), F.col("document.doc_id").alias("doc_id"), "row")
+    groups = near_duplicates(numbered.select(place.alias("place"), F.col("document.text").alias("text")), "place")
+    gone = groups.where("component <> place").select("place.row")
+    return numbered.join(gone, "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -40,6 +40,15 @@ def test_each_stage_decides_about_what_is_left(spark, scratch):
     assert all(r["n_chars"] == len(r["text"]) for r in rows)
 
 
+def test_each_group_of_near_duplicates_keeps_one_row(spark, scratch):
+    """Also where ids repeat with different texts or are missing."""
+    x, y, z, u = (" ".join(f"{c}{i}" for i in range(50)) for c in "xyzu")
+    rows = [(3, x), (5, x), (5, y), (7, y), (9, z), (9, u), (None, u), (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = C.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(3, x), (5, y), (9, z), (9, u), (None, "alone")], key=str)
+
+
 def test_run_packs_what_is_left(spark, scratch):
     make_tables(spark, scratch)
     assert {r["doc_id"] for r in C.run(spark, scratch).collect()} == {1, 2, 6, 10}
