@@ -17,6 +17,14 @@ def test_every_shard_has_the_mixture(spark):
         assert sorted(r["slot"] for r in got if r["shard"] == s) == list(range(250))
 
 
+def test_many_sources_of_one_row_leave_room_for_a_large_one(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "IF(id < 6000, 'large', concat('host', id)) AS source")
+    got = interleave_into_shards(docs, "doc_id", "source").collect()
+    assert len({(r["shard"], r["slot"]) for r in got}) == 9000
+    large = Counter(r["shard"] for r in got if r["source"] == "large")
+    assert all(abs(large[s] - 375) < 75 for s in range(16))
+
+
 def test_order_is_fixed_by_the_seed_alone(spark):
     docs = spark.range(300).selectExpr("id AS doc_id", "'a' AS source")
     place = lambda df, **kw: {r["doc_id"]: (r["shard"], r["slot"])
