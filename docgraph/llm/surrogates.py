@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import product
 from typing import NamedTuple
 
 import pandas as pd
@@ -31,16 +32,15 @@ DRAWS_OF_SAME_LENGTH = 4
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m",
           "Madame": "f", "Mme": "f", "Señor": "m", "Señora": "f", "Sra": "f", "Господин": "m", "Госпожа": "f"}
 
-#: Given names that stand in for others, by script and gender.
-GIVEN_NAMES = {
-    ("latin", "m"): ("Adrian", "Bruno", "Conrad", "Dario", "Emil", "Felix", "Gustav", "Hugo", "Ivo", "Jonas"),
-    ("latin", "f"): ("Alma", "Bianca", "Clara", "Delia", "Elisa", "Flora", "Greta", "Helena", "Ida", "Julia"),
-    ("cyrillic", "m"): ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Кирилл", "Лев", "Максим"),
-    ("cyrillic", "f"): ("Алла", "Вера", "Галина", "Дарья", "Елена", "Жанна", "Зоя", "Инна", "Клара", "Лидия"),
-}
 #: Consonants, vowels and endings of surnames that stand in for others, by script and gender.
 SURNAMES = {("latin", "m"): ("bdfgklmnprstv", "aeiou", "mar"), ("latin", "f"): ("bdfgklmnprstv", "aeiou", "mar"),
             ("cyrillic", "m"): ("бвгдзклмнпрст", "аеиоу", "ров"), ("cyrillic", "f"): ("бвгдзклмнпрст", "аеиоу", "рова")}
+#: Endings of given names that stand in for others, by script and gender.
+GIVEN_ENDINGS = {("latin", "m"): ("n", "s", "rd", "l", "k", "x"), ("latin", "f"): ("na", "lia", "ra", "sa", "tta", "da"),
+                 ("cyrillic", "m"): ("н", "с", "рд", "л", "к", "м"), ("cyrillic", "f"): ("на", "лия", "ра", "са", "тта", "да")}
+#: Given names of two syllables and an ending. Second draws have more syllables.
+GIVEN_NAMES = {of: tuple((a + b + c + d + ending).capitalize() for a, b, c, d in product(*SURNAMES[of][:2] * 2)
+                         for ending in endings) for of, endings in GIVEN_ENDINGS.items()}
 
 _DIGIT = re.compile(r"[0-9]")
 _EMAIL = re.compile(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
@@ -114,6 +114,11 @@ def find_personal_data(text: str | None) -> list[Mention]:
     return kept
 
 
+def drawn_as(kind: str, normal: str) -> str:
+    """The kind that a value's surrogate is drawn for: Latin surnames are the same for all genders."""
+    return "surname-m" if kind == "surname-f" and _script(normal) == "latin" else kind
+
+
 def _check_sum(digits: str) -> int:
     """Luhn's sum modulo 10, 0 for valid card numbers."""
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
@@ -122,6 +127,7 @@ def _check_sum(digits: str) -> int:
 
 def draw_surrogate(kind: str, normal: str, secret: str, attempt: int = 0) -> str:
     """The normal form of the value's surrogate."""
+    kind = drawn_as(kind, normal)
     seed = hashlib.blake2b(f"{kind}\0{normal}\0{attempt}".encode("utf-8", "surrogatepass"),
                            key=hashlib.sha256(secret.encode()).digest()).digest()
     rng = random.Random(int.from_bytes(seed))
@@ -150,10 +156,11 @@ def draw_surrogate(kind: str, normal: str, secret: str, attempt: int = 0) -> str
         return like(normal + "a" * longer)
     part, gender = kind.split("-")
     script = _script(normal)
-    if part == "given":
-        return rng.choice(GIVEN_NAMES[script, gender])
     consonants, vowels, ending = SURNAMES[script, gender]
-    return "".join(rng.choice(consonants) + rng.choice(vowels) for _ in range(4 + attempt)).capitalize() + ending
+    syllables = lambda n: "".join(rng.choice(consonants) + rng.choice(vowels) for _ in range(n))
+    if part == "given":
+        return (syllables(attempt) + rng.choice(GIVEN_NAMES[script, gender])).capitalize()
+    return syllables(4 + attempt).capitalize() + ending
 
 
 def _written(raw: str, kind: str, surrogate: str) -> str:
@@ -169,12 +176,13 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
 
     Who knows ``secret`` can link surrogates to values, so keep it as safe as the texts. Texts that
     are null, empty or without personal data stay as they are. Rows that repeat a text get the same
-    one. Given names stand for several persons by nature, so only their gender and script are kept;
-    surnames and all other values stay distinct. An input column ``n_replaced`` is replaced.
+    one. Different values stay different, and no surrogate is a value of the corpus; a name's surrogate
+    is nobody's given name or surname. An input column ``n_replaced`` is replaced.
     """
     @F.pandas_udf("array<struct<kind: string, normal: string>>")
     def mentions(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "normal": n} for k, n in {(m.kind, m.normal) for m in find_personal_data(t)}]
+        return pd.Series([[{"kind": k, "normal": n} for k, n in
+                           {(drawn_as(m.kind, m.normal), m.normal) for m in find_personal_data(t)}]
                           for t in texts], dtype=object)
 
     @F.pandas_udf("string")
@@ -188,22 +196,27 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
             attempts = {(r["kind"], r["normal"]): r["attempt"] for r in redrawn} if redrawn is not None else {}
             found, parts, at = find_personal_data(t), [], 0
             for m in found:
-                surrogate = draw_surrogate(m.kind, m.normal, secret, attempts.get((m.kind, m.normal), 0))
+                attempt = attempts.get((drawn_as(m.kind, m.normal), m.normal), 0)
+                surrogate = draw_surrogate(m.kind, m.normal, secret, attempt)
                 parts += [t[at:m.start], _written(t[m.start:m.end], m.kind, surrogate)]
                 at = m.end
             rows.append((("".join([*parts, t[at:]]) if found else t), len(found)))
         return pd.DataFrame(rows, columns=["text", "n_replaced"]).astype({"text": object, "n_replaced": "int64"})
 
     named = docs.select(F.xxhash64(text).alias("print"), F.explode(mentions(F.col(text))).alias("m")).select(
-        "print", "m.*").where("NOT startswith(kind, 'given')")
+        "print", "m.*")
     named = materialize(named.distinct())
     values = named.select("kind", "normal").distinct().withColumn("attempt", F.lit(0))
     drawn = materialize(values.withColumn("surrogate", draw("kind", "normal", "attempt")))
+    # Names of all kinds are compared with each other, other values with their own kind.
+    space = F.expr("IF(kind RLIKE '^(given|surname)-', 'name', kind)").alias("space")
     while True:
-        taken = drawn.groupBy("kind", "surrogate").agg(F.min("normal").alias("owner"), F.count(F.lit(1)).alias("n"))
-        real = drawn.select("kind", F.col("normal").alias("surrogate"), F.lit(True).alias("real"))
-        clashes = materialize(drawn.join(taken, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left").where(
-            "real OR (n > 1 AND normal <> owner)").select("kind", "normal"))
+        placed = drawn.select("kind", "normal", "surrogate", space)
+        taken = placed.groupBy("space", "surrogate").agg(
+            F.min(F.struct("kind", "normal")).alias("owner"), F.count(F.lit(1)).alias("n"))
+        real = placed.select("space", F.col("normal").alias("surrogate"), F.lit(True).alias("real")).distinct()
+        clashes = materialize(placed.join(taken, ["space", "surrogate"]).join(real, ["space", "surrogate"], "left").where(
+            "real OR (n > 1 AND struct(kind, normal) <> owner)").select("kind", "normal"))
         if clashes.isEmpty():
             break
         clash = F.col("clash").isNotNull()

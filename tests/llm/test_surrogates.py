@@ -70,6 +70,14 @@ def test_second_draws_reach_their_texts(spark, monkeypatch, limit):
     assert len(set(new[:-1])) == len(new) - 1
 
 
+def test_persons_stay_apart_and_keep_their_surname(spark):
+    given = [f"{a}{b}{c}" for a in "BDFGK" for b in "aeiou" for c in ("ck", "rt", "lf")]
+    new, _ = run(spark, [*(f"Mr {g} Smith" for g in given), "Mrs Smith", "Mrs Ann Smith"])
+    names = {t.split()[1] for t in new[:len(given)]}
+    assert len(names) == len(given) and not names & set(given)
+    assert len({t.split()[-1] for t in new}) == 1
+
+
 def test_blank_fields_are_no_secrets(spark):
     blank = ["Password: ________", "api_key=--------", "Token:\n----------\nnext"]
     assert run(spark, blank) == (blank, [0, 0, 0])
