@@ -46,9 +46,27 @@ _DIGIT = re.compile(r"[0-9]")
 _EMAIL = re.compile(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 #: Blank form fields and ruled lines hold no letter or digit, so they are no secrets.
 _SECRET = re.compile(r"""(?i)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?((?=[+/=_-]*[^\W_])[\w+/=-]{8,})""")
+_IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.ASCII)
+_GAP = r"[ .\xa0\u202f-]"
+_ABROAD = rf"(?:\+|00)\d{{1,3}}{_GAP}?(?:\(0\){_GAP}?)?"
+#: Phone numbers whose last digits stand in pairs, as in France and Spain.
+_PAIRS = (rf"(?<!\d-)(?:(?:{_ABROAD}[1-9]|0[1-9])(?P<a>{_GAP})\d\d(?:(?P=a)\d\d){{3}}"
+          rf"|(?:{_ABROAD}\d{{2,3}}|0\d{{2,3}}|[6-9]\d\d)(?P<b>{_GAP})\d\d(?:(?P=b)\d\d){{2}}"
+          rf"|(?:{_ABROAD}\d{{1,3}}|0[1-9]\d?|[89]\d)(?P<c>{_GAP})\d{{3}}(?:(?P=c)\d\d){{2}})(?!\w)")
+#: Numbers in groups of thousands. Spanish phone numbers can look the same.
+_THOUSANDS = r"[1-9]\d{0,2}(?P<d>[ .\xa0\u202f])\d{3}(?:(?P=d)\d{3})+(?!\w)"
+_SPANISH = re.compile(r"[6-9]\d\d \d{3} \d{3}")
+_MONEY_BEFORE, _MONEY_AFTER = re.compile(r"[€$£]\s?$"), re.compile(r"\s?(?:[€$£%]|euros?\b)")
+#: Words before a number that make it a phone number, however it is grouped.
+_PHONE_WORD = re.compile(r"(?i)\b(?:t[eé]l(?:[eé]fono|[eé]phone|efon)?|phone|mobile?|m[oó]vil|portable|handy|fax|whatsapp"
+                         r"|ll[aá]m\w* al|appel\w* (?:au|le)|телефон|тел)\b\W{0,4}$")
+#: A country code, set apart or not, with what follows it up to the number itself.
+_COUNTRY = re.compile(rf"(?:\+|00)(?:(\d{{1,3}})(?=\D)|(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{{3}}))"
+                      rf"{_GAP}?(?:\(0\))?")
 _NUMBER = re.compile(
     r"(?<!\w)(?<!\d\.)(?:(?P<ip>(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))"
     r"|(?P<card>\d{4}([ -]?)\d{4}\3\d{4}\3\d{1,7}(?!\w))"
+    rf"|(?P<pairs>{_PAIRS})|(?P<thousands>{_THOUSANDS})"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)))", re.ASCII)
 _NAMED = re.compile(rf"\b({'|'.join(TITLES)})\b\.?\s+([^\W\d_]+)(?:[ ]([^\W\d_]+))?")
 
@@ -69,6 +87,44 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if c.isdigit())
 
 
+def _phone_parts(raw: str) -> tuple[str, str, str]:
+    """What stays as it is written, the country code and the number. French and Spanish numbers are
+    known by their form if they have no country code."""
+    if m := _COUNTRY.match(raw):
+        return m[0], m[1] or m[2], _digits(raw[m.end():])
+    digits = _digits(raw)
+    if re.fullmatch(rf"0[1-9](?:{_GAP}?\d\d){{4}}", raw):
+        return "0", "33", digits[1:]
+    return "", "34" if len(digits) == 9 and digits[0] in "6789" else "", digits
+
+
+def _is_phone(m: re.Match) -> bool:
+    """Whether a match of a phone number's form is one, by what stands around it if need be."""
+    if m["pairs"] or m["phone"] and not m[0].isdigit():
+        return True
+    before = m.string[max(0, m.start() - 24):m.start()]
+    if _PHONE_WORD.search(before):
+        return True
+    return bool(_SPANISH.fullmatch(m[0]) and not _MONEY_BEFORE.search(before) and not _MONEY_AFTER.match(m.string, m.end()))
+
+
+def _account_remainder(account: str) -> int:
+    """An IBAN's remainder by 97, 1 for valid ones."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _accounts(text: str) -> list[Mention]:
+    """IBANs with valid check digits; a word after one can look like its last group."""
+    found = []
+    for m in _IBAN.finditer(text):
+        raw = m[0]
+        while raw and _account_remainder(raw.replace(" ", "")) != 1:
+            raw = raw.rpartition(" ")[0]
+        if len(raw.replace(" ", "")) >= 15:
+            found.append(Mention(m.start(), m.start() + len(raw), "iban", raw.replace(" ", "")))
+    return found
+
+
 def _names(text: str) -> list[Mention]:
     """Titled names, and the same names without a title elsewhere in the text."""
     kinds = {}
@@ -95,15 +151,17 @@ def find_personal_data(text: str | None) -> list[Mention]:
     if "=" in text or ":" in text:
         found += [Mention(*m.span(1), "secret", m[1]) for m in _SECRET.finditer(text)]
     if _DIGIT.search(text):
+        found += _accounts(text)
         for m in _NUMBER.finditer(text):
             digits = _digits(m[0])
-            if m["ip"] and all(int(part) < 256 for part in m[0].split(".")):
-                found.append(Mention(*m.span(), "ip", m[0]))
+            if m["ip"]:
+                if all(int(part) < 256 for part in m[0].split(".")):
+                    found.append(Mention(*m.span(), "ip", m[0]))
             elif m["card"]:
                 found.append(Mention(*m.span(), "card", digits))
-            elif m["phone"] and not m[0].isdigit():
-                country = re.match(r"\+(\d{1,3})(?=\D)|", m[0])[1] or ""
-                found.append(Mention(*m.span(), "phone", f"{country}-{digits[len(country):]}"))
+            elif _is_phone(m):
+                _, country, number = _phone_parts(m[0])
+                found.append(Mention(*m.span(), "phone", f"{country}-{number}"))
     if any(title in text for title in TITLES):
         found += _names(text)
     kept, end = [], 0
@@ -151,7 +209,12 @@ def draw_surrogate(kind: str, normal: str, secret: str, attempt: int = 0) -> str
                     if (_check_sum(digits + d) == 0) == (_check_sum(normal) == 0))
     if kind == "phone":
         country, _, rest = normal.partition("-")
-        return f"{country}-{like(rest + '0' * longer)}"
+        # The first digit tells mobile numbers and areas, and national numbers by their form.
+        kept = 1 if country in ("", "33", "34") else 0
+        return f"{country}-{rest[:kept]}{like(rest[kept:] + '0' * longer)}"
+    if kind == "iban":
+        account = f"{normal[:2]}00{like(normal[4:])}"
+        return f"{account[:2]}{98 - _account_remainder(account):02}{account[4:]}"
     if kind == "secret":
         return like(normal + "a" * longer)
     part, gender = kind.split("-")
@@ -165,10 +228,11 @@ def draw_surrogate(kind: str, normal: str, secret: str, attempt: int = 0) -> str
 
 def _written(raw: str, kind: str, surrogate: str) -> str:
     """The surrogate in the format of what it replaces."""
-    if kind not in ("card", "phone"):
+    if kind not in ("card", "phone", "iban"):
         return surrogate
-    digits = iter(surrogate.replace("-", ""))
-    return "".join(next(digits) if c.isdigit() else c for c in raw) + "".join(digits)
+    kept = _phone_parts(raw)[0] if kind == "phone" else ""
+    signs = iter(surrogate.rpartition("-")[2])
+    return kept + "".join(next(signs) if c.isalnum() else c for c in raw[len(kept):]) + "".join(signs)
 
 
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:

@@ -70,6 +70,33 @@ def test_second_draws_reach_their_texts(spark, monkeypatch, limit):
     assert len(set(new[:-1])) == len(new) - 1
 
 
+@pytest.mark.parametrize("text", [
+    "06 12 34 56 78", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78", "06.12.34.56.78", "+33612345678",
+    "Tél. : 0612345678", "612 34 56 78", "612 345 678", "+34 612 345 678", "91 123 45 67", "Tel. 12 345 678"])
+def test_phone_forms(text):
+    mention, = S.find_personal_data(f"{text}, ok")
+    raw = text[mention.start:mention.end]
+    new = S._written(raw, "phone", S.draw_surrogate("phone", mention.normal, "key"))
+    assert mention.kind == "phone" and len(S._digits(raw)) == len(S._digits(text)) == len(S._digits(new)) and new != raw
+    if "6 12" in text or "612345678" in text:
+        assert mention.normal == "33-612345678"
+    assert [m.kind for m in S.find_personal_data(text.replace(raw, new))] == ["phone"]
+
+
+@pytest.mark.parametrize("text", ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "ES91 2100 0418 4502 0005 1332"])
+def test_account_numbers_keep_valid_check_digits(text):
+    mention, = S.find_personal_data(f"to {text} BANK")
+    new = S._written(text, "iban", S.draw_surrogate("iban", mention.normal, "key"))
+    assert mention[:3] == (3, 3 + len(text), "iban") and new != text and new[:2] == text[:2]
+    assert [m.kind for m in S.find_personal_data(new)] == ["iban"] and len(new) == len(text)
+
+
+def test_other_grouped_numbers_are_left_alone():
+    for text in ("12 345 678", "12.345.678", "1 234 567 890", "612.345.678,50", "612 345 678 €", "12\u202f345\u202f678",
+                 "2020-06-12-10-20-30", "06.12.2020", "07 12 34 41", "0612345678", "DE88370400440532013000"):
+        assert S.find_personal_data(f"In {text} x") == [], text
+
+
 def test_persons_stay_apart_and_keep_their_surname(spark):
     given = [f"{a}{b}{c}" for a in "BDFGK" for b in "aeiou" for c in ("ck", "rt", "lf")]
     new, _ = run(spark, [*(f"Mr {g} Smith" for g in given), "Mrs Smith", "Mrs Ann Smith"])
