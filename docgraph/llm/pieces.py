@@ -117,7 +117,8 @@ def decode_pieces(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = keep_in_worker(WordTable, model).model
         for rows in batches:
-            yield pa.array([processor.decode(row.as_py() or []) for row in rows], pa.string())
+            every, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+            yield pa.array([processor.decode(every[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
     return without_columns(docs, "decoded").withColumn("decoded", decode(F.col(ids)))
 

@@ -42,3 +42,5 @@ def test_table_starts_anew_when_full(model, monkeypatch):
 def test_empty_table(spark, model):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode_pieces(encode_pieces(docs, model), model).count() == 0
+    nothing = spark.createDataFrame([(None,), ([],), ([264, 259],)], "ids array<int>")
+    assert [r["decoded"] for r in decode_pieces(nothing, model).collect()] == ["", "", "a  "]
