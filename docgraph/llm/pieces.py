@@ -16,6 +16,7 @@ from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,11 @@ from docgraph.llm.tables import keep_in_worker, read_table, without_columns
 MARKER = "▁"
 
 #: Marked words that a Python worker remembers, about 250 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Ids that it remembers, as single words can be as long as texts.
-REMEMBERED_IDS = 8_000_000
-#: Characters whose words are looked up at once. A longer text is a group of its own.
-CHARACTERS_AT_ONCE = 4_000_000
+REMEMBERED_IDS = 2_000_000
+#: Bytes of text, or ids, that are worked on at once. A larger row is a group of its own.
+BYTES_AT_ONCE = 1_000_000
 
 _MARKED_WORD = re.compile(" +[^ ]*")
 
@@ -78,16 +79,15 @@ class WordTable:
         return ids, np.diff(np.append(before, len(ids))[np.append(0, np.cumsum(words))])
 
 
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text) > CHARACTERS_AT_ONCE:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text)
-    if group:
-        yield group
+def _groups(column: pa.Array, sizes: pa.Array, at_once: int) -> Iterator[pa.Array]:
+    """The column in parts, in which rows that hold more than ``at_once`` in all don't come together."""
+    start, size = 0, 0
+    for row, own in enumerate(sizes.fill_null(0).to_pylist()):
+        if row > start and size + own > at_once:
+            yield column[start:row]
+            start, size = row, 0
+        size += own
+    yield column[start:]
 
 
 def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
@@ -101,9 +101,9 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = keep_in_worker(WordTable, model)
         for texts in batches:
-            parts = [table.encode(group) for group in _groups([t or "" for t in texts.to_pylist()])]
-            ids, sizes = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.int32), [])
-            yield pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
+            for group in _groups(texts, pc.binary_length(texts), BYTES_AT_ONCE):
+                ids, sizes = table.encode([t or "" for t in group.to_pylist()])
+                yield pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
 
     return without_columns(docs, "ids").withColumn("ids", encode(F.col(text).cast("string")))
 
@@ -117,8 +117,9 @@ def decode_pieces(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = keep_in_worker(WordTable, model).model
         for rows in batches:
-            every, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
-            yield pa.array([processor.decode(every[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
+            for group in _groups(rows, rows.value_lengths(), BYTES_AT_ONCE):
+                every, ends = group.flatten().to_numpy(), np.cumsum(group.value_lengths().fill_null(0).to_numpy())
+                yield pa.array([processor.decode(every[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
     return without_columns(docs, "decoded").withColumn("decoded", decode(F.col(ids)))
 
