@@ -55,7 +55,6 @@ class _WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.normalize = self.tokenizer.model, self.tokenizer.normalizer.normalize_str
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.tokenizer.encode_special_tokens = True
         self.parts: dict[str, bytes] = {}
 
     def _merged(self, part: str) -> bytes:
@@ -126,7 +125,7 @@ def _pack(documents: Iterable[tuple], ends: np.ndarray, length: int) -> Iterator
         nonlocal waiting, size, sequence
         stream = np.concatenate([ids for _, _, _, ids in waiting])
         costs = np.full(len(stream) + 1, -1, np.int64)
-        costs[::CUT_STEP] = OTHER_CUT
+        costs[::min(CUT_STEP, length)] = OTHER_CUT
         costs[np.flatnonzero(ends[stream]) + 1] = SENTENCE_CUT
         costs[np.cumsum([0, *(len(ids) for _, _, _, ids in waiting)])] = 0
         cuts = deque(choose_cuts(costs, length))

@@ -17,12 +17,12 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_pieces_join_to_the_tokenised_documents(spark, tokenizer):
+@pytest.mark.parametrize("length", [256, 20])
+def test_pieces_join_to_the_tokenised_documents(spark, tokenizer, length):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS * 2)], "doc_id long, text string, offset int")
-    got = pack_documents(docs.coalesce(1), tokenizer, length=256).collect()
+    got = pack_documents(docs.coalesce(1), tokenizer, length=length).collect()
     for i, text in enumerate(TEXTS * 2):
         own = sorted((r for r in got if r["doc_id"] == i), key=lambda r: r["start"])
         ids = np.frombuffer(b"".join(r["ids"] for r in own), "<u4").tolist()
@@ -37,9 +37,9 @@ def test_pieces_join_to_the_tokenised_documents(spark, tokenizer):
         pieces.sort()
         assert [p[0] for p in pieces] == [0, *itertools.accumulate(p[1] for p in pieces)][:-1]
         assert [p[2] for p in pieces] == sorted(p[2] for p in pieces)
-        assert sum(p[1] for p in pieces) <= 256
+        assert sum(p[1] for p in pieces) <= length
         total += sum(p[1] for p in pieces)
-    assert total / (256 * len(sequences)) > 0.95
+    assert total / (length * len(sequences)) > (0.95 if length > 64 else 0.7)
 
 
 def test_cuts_cost_the_least():
