@@ -17,6 +17,7 @@ from itertools import product
 from typing import NamedTuple
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,9 @@ GIVEN_NAMES = {of: tuple((a + b + c + d + ending).capitalize() for a, b, c, d in
                          for ending in endings) for of, endings in GIVEN_ENDINGS.items()}
 
 _DIGIT = re.compile(r"[0-9]")
-_EMAIL = re.compile(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+#: Begins only where its characters begin, or where an address before it ends: trying each of them
+#: would take the square of a long run's length.
+_EMAIL = regex.compile(r"(?:(?<![\w.%+-])|\G)[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 #: Blank form fields and ruled lines hold no letter or digit, so they are no secrets.
 _SECRET = re.compile(r"""(?i)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?((?=[+/=_-]*[^\W_])[\w+/=-]{8,})""")
 _IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.ASCII)
@@ -292,9 +295,10 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     if redrawn.count() <= BROADCAST_TEXTS:
         redrawn = F.broadcast(redrawn)
     own = without_columns(docs, "n_replaced")
-    joined = own.withColumn("print", F.xxhash64(text)).join(redrawn, "print", "left")
-    new = joined.withColumn("rewritten", rewrite(F.col(text), F.col("again")))
-    return new.select(*[F.col("rewritten.text").alias(c) if c == text else F.col(f"`{c}`") for c in own.columns],
+    # The row travels as one column, so that names made here can't clash with its own.
+    whole = own.select(F.struct("*").alias("row"), F.xxhash64(text).alias("print"))
+    new = whole.join(redrawn, "print", "left").withColumn("rewritten", rewrite(F.col(f"row.`{text}`"), F.col("again")))
+    return new.select(*[F.col("rewritten.text" if c == text else f"row.`{c}`").alias(c) for c in own.columns],
                       "rewritten.n_replaced")
 
 

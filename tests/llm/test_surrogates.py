@@ -1,6 +1,7 @@
 """All personal data in these tests is made up."""
 
 import re
+import time
 
 import pytest
 
@@ -17,8 +18,10 @@ TEXTS = [
 
 
 def run(spark, texts):
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, N_Replaced string")
+    docs = spark.createDataFrame([(i, t, "x", 1, 2, 3, "y") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, N_Replaced string, print int, again int, rewritten int, `a.b` string")
     got = S.replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    assert all((r["print"], r["again"], r["rewritten"], r["a.b"]) == (1, 2, 3, "y") for r in got)
     return [r["text"] for r in got], [r["n_replaced"] for r in got]
 
 
@@ -117,6 +120,15 @@ def test_values_with_few_surrogates_get_longer_ones(spark):
     assert counts == [1] * 10 and len({*new, *texts}) == 20
 
 
+def test_long_runs_take_time_in_proportion():
+    for run in ("x" * 1_000_000, "a@b." * 250_000, "1" * 1_000_000):
+        started = time.perf_counter()
+        found = S.find_personal_data(f"{run} to x@y.example.com")
+        assert [m.normal for m in found] == ["x@y.example.com"] and time.perf_counter() - started < 5
+    joined = S.find_personal_data("a@b.example.com_c@d.example.com-e@f.example.org")
+    assert [m.normal for m in joined] == ["a@b.example.com", "_c@d.example.com", "-e@f.example.org"]
+
+
 def test_odd_rows(spark):
     texts = [None, "", "no data", "a" * 50000 + " x@y.example.com " + "b" * 50000, "x@y.example.com", "x@y.example.com"]
     new, counts = run(spark, texts)
