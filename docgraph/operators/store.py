@@ -51,12 +51,32 @@ def table_schema(label: str) -> T.StructType:
 
 
 def conform(label: str, rows: DataFrame) -> DataFrame:
-    """Rows shaped exactly as the label's table: declared columns in order, missing ones null,
-    values cast to their declared types, undeclared columns dropped."""
-    present = set(rows.columns)
-    return rows.select(*[
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in table_schema(label).fields])
+    """Rows shaped exactly as the label's table: declared columns in order, missing ones null.
+
+    Undeclared labels and columns, and columns of another type than declared, are refused.
+    """
+    if label not in GRAPH_LABELS:
+        raise ValueError(f"undeclared label {label!r}")
+    declared = {f.name: f.dataType.simpleString() for f in table_schema(label).fields}
+    for name, kind in rows.dtypes:
+        if name not in declared:
+            raise ValueError(f"{label} declares no property {name!r}")
+        if kind not in (declared[name], "void"):
+            raise ValueError(f"{label}.{name} is declared as {declared[name]}, not {kind}")
+    return rows.select(*[(F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+                         for name, kind in declared.items()])
+
+
+def with_declared_ends(label: str, rows: DataFrame) -> DataFrame:
+    """The same rows; the job that reads them fails at an element whose ids name other labels than
+    its own, or than the endpoints declared for it."""
+    spec = GRAPH_LABELS[label]
+    ends = dict(zip(("src", "dst"), spec.connection)) if spec.kind == "edge" else {"id": label}
+    for column, end in ends.items():
+        refused = F.raise_error(F.concat(F.lit(f"{label}.{column} must be a vertex of {end}, not "),
+                                         F.coalesce(F.col(column), F.lit("null"))))
+        rows = rows.withColumn(column, F.when(F.col(column).startswith(f"{end}:"), F.col(column)).otherwise(refused))
+    return rows
 
 
 # -- batch rows ------------------------------------------------------------------------------------
@@ -92,8 +112,7 @@ def edge_rows(records: DataFrame, label: str, src: Column, dst: Column,
     out = shaped.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("listed"), *newest)
     if seen is not None:
         out = out.observe(seen, F.coalesce(F.sum("listed"), F.lit(0)).alias("listed"))
-    if props:
-        out = out.select("src", "dst", "_p.*", "seq")
+    out = out.select("src", "dst", *(["_p.*", "seq"] if props else []))
     return conform(label, out.withColumn("label", F.lit(label)))
 
 
@@ -110,7 +129,8 @@ class GraphStore:
     def create(cls, spark: SparkSession, root: str, labels) -> "GraphStore":
         """A new, empty graph: one typed, empty table per label.
 
-        An existing graph is never reset in place; a fresh graph gets a fresh root.
+        An existing graph is never reset in place; a fresh graph gets a fresh root, and its name
+        moves there (:class:`GraphCatalog`).
         """
         if path_exists(spark, root):
             raise FileExistsError(f"a graph already exists at {root}")
@@ -129,8 +149,11 @@ class GraphStore:
                     part: str = "all") -> None:
         """Overwrite this batch's folder of ``table``: a retry leaves the table unchanged.
 
-        ``part`` separates writes of one table by different phases of the same batch.
+        ``part`` separates writes of one table by different phases of the same batch. A table is a
+        declared label, whose rows must keep its declaration, or starts with an underscore.
         """
+        if not table.startswith("_"):
+            rows = with_declared_ends(table, conform(table, rows))
         rows.write.mode("overwrite").parquet(self.batch_path(table, run, batch, part))
 
     def _read(self, folder: str, schema: T.StructType) -> DataFrame:
@@ -210,3 +233,61 @@ class GraphStore:
                     .select("src", "dst", "label", *(["_p.*"] if props else []), "seq"))
             target.write_batch(label, conform(label, resolved), "compacted", 0, "all")
         return target
+
+    def filled_properties(self, labels) -> DataFrame:
+        """(label, property, type, elements, filled): for every declared property of each label, how
+        many elements there are and how many have a value."""
+        out = None
+        for label in labels:
+            spec = GRAPH_LABELS[label]
+            types = {name: "string" for name in (("id",) if spec.kind == "vertex" else ("src", "dst"))}
+            types |= {name: kind.simpleString() for name, kind in spec.properties.items()}
+            counts = self.elements(label).agg(F.count(F.lit(1)).alias("elements"), F.array(*[
+                F.struct(F.lit(name).alias("property"), F.lit(kind.upper()).alias("type"), F.count(name).alias("filled"))
+                for name, kind in types.items()]).alias("properties"))
+            rows = counts.select(F.lit(label).alias("label"), "elements", F.inline("properties")).select(
+                "label", "property", "type", "elements", "filled")
+            out = rows if out is None else out.unionByName(rows)
+        return out
+
+
+class GraphCatalog:
+    """Names of graphs. Each version of a named graph has a root of its own.
+
+    A name's history is a folder with one numbered entry for every change; the last one tells the
+    current root, or that the graph is dropped. Entries are only added, so readers see one version
+    or the next, never a mixture. Dropped versions' files are their owner's to delete.
+    """
+
+    SCHEMA = "number long, root string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _last(self, name: str) -> tuple[int, str | None]:
+        history = f"{self.root}/{name}"
+        if not path_exists(self.spark, history):
+            return 0, None
+        entries = self.spark.read.schema(self.SCHEMA).parquet(f"{history}/*")
+        last = entries.agg(F.max(F.struct("number", "root")).alias("e")).first()["e"]
+        return (last["number"], last["root"]) if last else (0, None)
+
+    def _add(self, name: str, root: str | None) -> None:
+        number = self._last(name)[0] + 1
+        # Of two changes at once, the second finds its number taken and fails.
+        self.spark.createDataFrame([(number, root)], self.SCHEMA).coalesce(1).write.parquet(
+            f"{self.root}/{name}/{number:012}")
+
+    def graph(self, name: str) -> GraphStore | None:
+        """The current version of a graph; None if there is none or it was dropped."""
+        root = self._last(name)[1]
+        return GraphStore(self.spark, root) if root else None
+
+    def drop(self, name: str) -> None:
+        if self.graph(name):
+            self._add(name, None)
+
+    def publish(self, name: str, store: GraphStore) -> None:
+        """Make the store the current version of the named graph."""
+        self._add(name, store.root)

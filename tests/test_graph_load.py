@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import make_messages
 from docgraph.operators import graph_stats
-from docgraph.operators.store import GraphStore
+from docgraph.operators.store import GraphCatalog, GraphStore
 from docgraph.plans.load_jobs import missing_endpoint_counts
 from docgraph.plans.product_graph import ProductGraph
 from docgraph.schema import CORE_LABELS, FULL_LABELS
@@ -163,3 +163,53 @@ def test_resumed_load_equals_an_uninterrupted_load(spark, scratch, data_root):
     counts = {r["label"]: r["elements"] for r in resume_load(spark, sf, f"{scratch}/resumed", query_id, topics).collect()}
     assert _snapshot(stopped, CORE_LABELS) == _snapshot(whole, CORE_LABELS)
     assert counts == _counts(whole.element_counts(CORE_LABELS))
+
+
+def test_undeclared_elements_are_refused(spark, scratch):
+    store = GraphStore.create(spark, f"{scratch}/g", FULL_LABELS)
+    edge = spark.createDataFrame([("Customer:C1", "Item:1")], "src string, dst string")
+    store.write_batch("reviewed", edge, "r", 0)
+    refused = [("likes", edge, "undeclared label"),
+               ("reviewed", edge.withColumn("mood", F.lit("good")), "no property 'mood'"),
+               ("reviewed", edge.withColumn("rating", F.lit("5.0")), "declared as double"),
+               ("reviewed", edge.select(F.col("dst").alias("src"), F.col("src").alias("dst")), "vertex of Customer"),
+               ("also_bought", edge, "vertex of Item, not Customer:C1"),
+               ("also_bought", edge.select(F.col("dst").alias("src"), F.lit(None).alias("dst")), "not null"),
+               ("Item", edge.select(F.col("src").alias("id")), "vertex of Item")]
+    for label, rows, message in refused:
+        with pytest.raises(Exception, match=message):
+            store.write_batch(label, rows, "r", 1)
+    assert store.edges("reviewed").count() == 1 and store.edges("also_bought").count() == store.vertices("Item").count() == 0
+
+
+def test_a_name_leads_to_its_last_version(spark, scratch):
+    catalog = GraphCatalog(spark, f"{scratch}/names")
+    assert catalog.graph("g") is None
+    catalog.drop("g")
+    for version in ("one", "two"):
+        catalog.publish("g", GraphStore(spark, f"{scratch}/{version}"))
+        catalog.publish("other", GraphStore(spark, f"{scratch}/other"))
+        assert catalog.graph("g").root == f"{scratch}/{version}"
+    catalog.drop("g")
+    assert catalog.graph("g") is None and catalog.graph("other").root == f"{scratch}/other"
+
+
+def test_recreated_graph_holds_nothing_of_the_old(spark, data_root):
+    from docgraph.plans import graph_jobs, load_jobs
+    sf = f"{data_root}/sf0.001"
+    load_jobs.recreate_graph(spark, sf, "recreated")
+    name = load_jobs._name_for("recreated", sf)
+    old = load_jobs.graph_catalog(spark).graph(name)
+    old.write_batch("Customer", spark.createDataFrame([("Customer:old", "old")], "id string, key string"), "r", 0)
+    report = {(r["label"], r["property"]): r for r in load_jobs.recreate_graph(spark, sf, "recreated").collect()}
+    new = load_jobs.graph_catalog(spark).graph(name)
+    assert new.root != old.root and new.vertices("Customer").where("key = 'old'").count() == 0
+    assert len(report) == 6 + 1 + 2 + 7 + 2 * 5 + 3 + 8
+    items, reviewed = graph_jobs.vertices_item(spark, sf), graph_jobs.edges_reviewed_properties(spark, sf)
+    for label, rows, names in (("Item", items, ["price", "title", "imUrl", "description", "brand"]),
+                               ("Customer", graph_jobs.vertices_customer(spark, sf), ["id", "name"]),
+                               ("reviewed", reviewed, ["src", "dst", "rating", "helpful", "timestamp", "summary"])):
+        filled = rows.agg(*[F.count(n).alias(n) for n in names]).first()
+        assert {n: report[label, n]["filled"] for n in names} == filled.asDict()
+    assert report["reviewed", "rating"]["elements"] == reviewed.count()
+    assert report["has_salesRank", "rank"]["type"] == "INT" and report["reviewed", "timestamp"]["type"] == "TIMESTAMP"
