@@ -20,6 +20,13 @@ from pyspark.sql import types as T
 from docgraph.schema import GRAPH_LABELS
 from docgraph.session import path_exists
 
+REJECTS_TABLE = "_rejects"
+REJECTS_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
 SEQ_TYPE = T.StructType([T.StructField("offset", T.LongType()),
                          T.StructField("partition", T.IntegerType())])
 
@@ -124,6 +131,8 @@ class GraphStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Folders that this object wrote, the only ones whose files it may remove.
+        self._written: set[str] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, labels) -> "GraphStore":
@@ -154,12 +163,49 @@ class GraphStore:
         """
         if not table.startswith("_"):
             rows = with_declared_ends(table, conform(table, rows))
-        rows.write.mode("overwrite").parquet(self.batch_path(table, run, batch, part))
+        folder = self.batch_path(table, run, batch, part)
+        rows.write.mode("overwrite").parquet(folder)
+        self._written.add(folder)
+
+    def remove_rows(self, removed: dict[str, Column]) -> None:
+        """Remove the rows that a condition holds for, by table, from the stored files.
+
+        Only files with such rows are rewritten, in their own batch. If the process ends halfway,
+        some rows are stored twice, which changes no element, and the next call ends the work.
+        Files that this object didn't write are never removed: if there are any among them, nothing
+        is done and an error names them. Compact such a graph into a new root first and remove the rows
+        there.
+        """
+        affected = {}
+        for table, condition in removed.items():
+            schema = REJECTS_SCHEMA if table == REJECTS_TABLE else table_schema(table)
+            rows = self.read_side_table(table, schema)
+            if path_exists(self.spark, self.table_path(table)):
+                files = rows.where(condition).select("_metadata.file_path").distinct()
+                affected[table] = schema, [r["file_path"] for r in files.collect()]
+        paths = [self._path(file) for _, files in affected.values() for file in files]
+        own = {self._path(folder).toUri().getPath() for folder in self._written}
+        foreign = [str(p) for p in paths if p.getParent().toUri().getPath() not in own]
+        if foreign:
+            raise PermissionError(f"files written by others hold rows to remove: {', '.join(sorted(foreign)[:10])}")
+        for table, (schema, files) in affected.items():
+            if files:
+                old = self.spark.read.schema(self._with_batch(schema)).option("basePath", self.table_path(table)).parquet(*files)
+                kept = old.where(~F.coalesce(removed[table], F.lit(False)))
+                kept.write.partitionBy("run", "batch", "part").mode("append").parquet(self.table_path(table))
+        for path in paths:
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, False)
+
+    def _path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    @staticmethod
+    def _with_batch(schema: T.StructType) -> T.StructType:
+        return T.StructType(schema.fields + [T.StructField("run", T.StringType()), T.StructField("batch", T.LongType()),
+                                             T.StructField("part", T.StringType())])
 
     def _read(self, folder: str, schema: T.StructType) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField("run", T.StringType()),
-                                             T.StructField("batch", T.LongType()),
-                                             T.StructField("part", T.StringType())])
+        full = self._with_batch(schema)
         if not path_exists(self.spark, folder):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(folder)

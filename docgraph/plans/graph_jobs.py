@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgraph.operators import graph_stats
-from docgraph.operators.store import GraphStore
+from docgraph.operators.store import REJECTS_TABLE, GraphStore
 from docgraph.plans.product_graph import ProductGraph
 from docgraph.session import scratch_path
 from docgraph.schema import FEEDS, METADATA_EDGE_LABELS, REVIEW_EDGE_LABELS
 from docgraph.sources.decode import decode_messages, rejected
 from docgraph.sources.messages import distinct_messages, read_messages
-from docgraph.streaming.loader import REJECTS_SCHEMA, REJECTS_TABLE, GraphLoader
+from docgraph.streaming.loader import GraphLoader
+from docgraph.streaming.repair import quarantine
 
 _META_OUTPUT = ["partition", "offset", "asin", "title", "description", "price", "imUrl", "brand",
                 "salesRank", "categories", "related"]
@@ -51,12 +52,6 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(store)
 
 
-def quarantine(store: GraphStore) -> DataFrame:
-    """The rejected messages that a store keeps: topic, partition, offset, reason, value."""
-    return store.read_side_table(REJECTS_TABLE, REJECTS_SCHEMA).select(*REJECTS_SCHEMA.names).dropDuplicates(
-        ["topic", "partition", "offset"])
-
-
 def load_labels(spark: SparkSession, data_dir: str, topic: str, *labels: str) -> GraphStore:
     """Load some labels of one topic into a graph of their own: rejects to the quarantine, vertices
     before the edges that use them, repeated elements upserted."""

@@ -99,12 +99,60 @@ def _wrong_text(shape: Column, schema: T.StructType) -> Column:
     return wrong | shape.rlike(_fields_pattern(lists) + r"(?:[\[\]~,\s]|null)*+[-0-9tf{]") if lists else wrong
 
 
-def decode_messages(messages: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Message columns, every declared field of the record, and ``reason`` (null when valid)."""
+# One number as JSON writes it, and one without fraction or exponent.
+_NUMBER, _WHOLE_NUMBER = (rf"\A-?(?:0|[1-9][0-9]*){rest}\z" for rest in (r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?", ""))
+
+
+def _is_number(kind: T.DataType) -> bool:
+    return isinstance(kind, (T.DoubleType, T.LongType))
+
+
+def _numbers_as_text(kind: T.DataType) -> T.DataType:
+    """The same type with text for every number, which takes numbers as well."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _numbers_as_text(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_numbers_as_text(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(kind.keyType, _numbers_as_text(kind.valueType))
+    return T.StringType() if _is_number(kind) else kind
+
+
+def _number(text: Column, kind: T.DataType) -> Column:
+    """The number that a text is, null if it isn't exactly one of the declared kind."""
+    pattern = _NUMBER if isinstance(kind, T.DoubleType) else _WHOLE_NUMBER
+    return F.when(text.rlike(pattern), text.try_cast(kind))
+
+
+def _read_numbers(value: Column, kind: T.DataType) -> tuple[Column, Column | None]:
+    """A field parsed with its numbers as text in its declared type, and whether one is no number."""
+    lost = lambda inner: lambda x: x.isNotNull() & _number(x, inner).isNull()
+    if _is_number(kind):
+        return _number(value, kind), lost(kind)(value)
+    if isinstance(kind, T.ArrayType) and _is_number(kind.elementType):
+        return F.transform(value, lambda x: _number(x, kind.elementType)), F.exists(value, lost(kind.elementType))
+    if isinstance(kind, T.MapType) and _is_number(kind.valueType):
+        return (F.transform_values(value, lambda _, x: _number(x, kind.valueType)),
+                F.exists(F.map_values(value), lost(kind.valueType)))
+    return value, None
+
+
+def decode_messages(messages: DataFrame, feed: FeedSpec, numbers_as_text: bool = False) -> DataFrame:
+    """Message columns, every declared field of the record, and ``reason`` (null when valid).
+
+    With ``numbers_as_text``, a text that is exactly one number counts as that number wherever one is
+    declared.
+    """
     options = _json_options(feed)
     text = document_text(feed, F.col("value"))
-    strict = F.from_json(text, _with_corrupt(feed.schema), options)
+    schema = _numbers_as_text(feed.schema) if numbers_as_text else feed.schema
+    strict = F.from_json(text, _with_corrupt(schema), options)
     loose = F.from_json(text, _all_text(feed.schema), options)
+    fields, no_number = {f.name: F.col(f"_doc.{f.name}") for f in feed.schema.fields}, F.lit(False)
+    if numbers_as_text:
+        for field in feed.schema.fields:
+            fields[field.name], lost = _read_numbers(fields[field.name], field.dataType)
+            no_number = no_number if lost is None else no_number | F.coalesce(lost, F.lit(False))
     key_missing = None
     for key in feed.keys:
         cond = F.col(f"_doc.{key}").isNull()
@@ -114,7 +162,8 @@ def decode_messages(messages: DataFrame, feed: FeedSpec) -> DataFrame:
         .when(F.col(f"_doc.{CORRUPT}").isNotNull()
               & (loose.isNull() | loose.getField(CORRUPT).isNotNull()), F.lit("unparsable"))
         .when(_trailing_text(F.col("_shape")), F.lit("unparsable"))
-        .when(F.col(f"_doc.{CORRUPT}").isNotNull() | _wrong_text(F.col("_shape"), feed.schema), F.lit("wrong_type"))
+        .when(F.col(f"_doc.{CORRUPT}").isNotNull() | _wrong_text(F.col("_shape"), feed.schema) | no_number,
+              F.lit("wrong_type"))
         .when(key_missing, F.lit("missing_key"))
     )
     message_cols = [c for c in messages.columns if c != "_doc"]
@@ -122,7 +171,7 @@ def decode_messages(messages: DataFrame, feed: FeedSpec) -> DataFrame:
         strict.alias("_doc"), _shape(text, feed).alias("_shape")))))
     return (parsed
             .select(*message_cols,
-                    *[F.col(f"_doc.{f.name}").alias(f.name) for f in feed.schema.fields],
+                    *[value.alias(name) for name, value in fields.items()],
                     reason.alias("reason")))
 
 

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docgraph.functions.columns import element_id, helpful_ratio, seconds_to_timestamp
-from docgraph.operators.store import GraphStore, conform, edge_rows, vertex_rows
+from docgraph.operators.erasure import erased_digests, without_erased_messages, without_erased_reviews
+from docgraph.operators.store import REJECTS_TABLE, GraphStore, conform, edge_rows, vertex_rows
 from docgraph.schema import (CORE_RELATED_LISTS, FEEDS, GRAPH_LABELS, RELATED_LIST_LABELS,
                              RELATED_LISTS)
 from docgraph.sources.decode import decode_messages
@@ -43,12 +44,6 @@ LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("vertices_total", T.LongType()), T.StructField("edges_total", T.LongType()),
     T.StructField("rate_limit", T.IntegerType()), T.StructField("logged_at", T.TimestampType()),
 ])
-REJECTS_TABLE = "_rejects"
-REJECTS_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
 LOAD_LOG_TABLE = "_load_log"
 PROFILES = ("core", "full")
 
@@ -83,8 +78,12 @@ class GraphLoader:
 
     def __init__(self, store: GraphStore, run_id: str, profile: str = "core",
                  rate_limit: int | None = None, parallel_writes: bool = True,
-                 decode_partitions: int | None = None, labels: tuple[str, ...] | None = None):
-        """``labels`` restricts what is written to some labels; the profile's others are left out."""
+                 decode_partitions: int | None = None, labels: tuple[str, ...] | None = None,
+                 numbers_as_text: bool = False):
+        """``labels`` restricts what is written to some labels; the profile's others are left out.
+
+        With ``numbers_as_text``, numbers that messages give as text are read as numbers.
+        """
         if profile not in PROFILES:
             raise ValueError(f"unknown profile {profile!r}")
         self.store = store
@@ -97,6 +96,7 @@ class GraphLoader:
         # raw messages round-robin first lets every core decode.
         self.decode_partitions = decode_partitions
         self.labels = labels
+        self.numbers_as_text = numbers_as_text
         #: Rows per (feed, stage) over all batches, counted by the jobs that load them.
         self.stage_rows: Counter = Counter()
 
@@ -133,7 +133,7 @@ class GraphLoader:
         batch releases it when it ends.
         """
         started = time.perf_counter()
-        decoded = decode_messages(messages, FEEDS[feed_name]).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(messages, FEEDS[feed_name], self.numbers_as_text).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(decoded)
         # One job decodes the batch into the cache, writes the rejects and counts the valid records.
         obs = Observation()
@@ -141,8 +141,13 @@ class GraphLoader:
                                    F.count("reason").alias("rejected"))
         rejects = observed.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "reason", "value")
+        erased = erased_digests(self.store)
+        if erased is not None:
+            rejects = without_erased_messages(rejects, erased)
         self.store.write_batch(REJECTS_TABLE, rejects, self.run_id, log.batch_id, feed_name)
         valid = with_seq(decoded.where(F.col("reason").isNull()).drop("reason", "value"))
+        if erased is not None and feed_name == "reviews":
+            valid = without_erased_reviews(valid, erased)
         self.stage_rows[feed_name, "valid"] += obs.get["valid"]
         self.stage_rows[feed_name, "rejected"] += obs.get["rejected"]
         log.add(feed_name, "decode", "decode", time.perf_counter() - started, obs.get["valid"])
