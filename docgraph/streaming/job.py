@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,20 +19,28 @@ from docgraph.operators.load_metrics import REPORT_COLUMNS, tsv_lines
 from docgraph.operators.store import GraphStore
 from docgraph.schema import CORE_LABELS, FULL_LABELS, GRAPH_LABELS, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from docgraph.session import path_exists
+from docgraph.sources.messages import distinct_messages
 from docgraph.streaming.loader import LOAD_LOG_SCHEMA, LOAD_LOG_TABLE, GraphLoader
 
 
 # -- sources --------------------------------------------------------------------------------------
 
+#: A micro-batch of message files ends at this size, however long the backlog is.
+BATCH_BYTES = 16 << 30
+
+
 def message_file_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed archived as Parquet message files; new files are new messages.
 
-    ``path`` is a folder, or a pattern that files and folders of files may match.
+    ``path`` is a folder, or a pattern that files and folders of files may match. A micro-batch takes
+    so many files, or files up to :data:`BATCH_BYTES`.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.load(path).select(*MESSAGE_COLUMNS)
 
 
@@ -91,15 +100,22 @@ class FeedLoad:
         """Load a micro-batch in parts that keep the rate cap.
 
         A part holds the messages of one range of ``rate_limit`` offsets, all partitions at once,
-        so none of them gives more than that many. A part's number follows from the batch and the
-        range, so a retried batch writes the same parts again.
+        so none of them gives more than that many; copies of a message are dropped before. The batch
+        is read from its source once and kept in the order of offsets, so that a part is found without
+        reading the others. A part's number follows from the batch and the range, so a retried batch
+        writes the same parts again.
         """
-        block = F.floor(F.col("offset") / self.rate_limit) if self.rate_limit else F.lit(0)
-        numbers = sorted(r[0] for r in batch.select(block.alias("block")).distinct().collect())
+        kept = distinct_messages(batch).sortWithinPartitions("offset").persist(StorageLevel.MEMORY_AND_DISK)
         feeds = set()
-        for part, number in enumerate(numbers):
-            rows = self.loader.load_batch(batch.where(block == number), (batch_id << 24) + part)
-            feeds |= {r[3] for r in rows if r[5] == "decode"}
+        try:
+            size = self.rate_limit or 1 << 62
+            ranges = kept.select(F.floor(F.col("offset") / size).alias("range")).distinct()
+            for part, number in enumerate(sorted(r["range"] for r in ranges.collect())):
+                own = kept.where(F.col("offset").between(number * size, (number + 1) * size - 1))
+                rows = self.loader.load_batch(own, (batch_id << 24) + part, distinct=True)
+                feeds |= {r[3] for r in rows if r[5] == "decode"}
+        finally:
+            kept.unpersist()
         self._batches.append(feeds)
 
     def start(self, stream: DataFrame, available_now: bool = True):

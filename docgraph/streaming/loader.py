@@ -229,15 +229,18 @@ class GraphLoader:
     def feeds(self) -> tuple[str, ...]:
         return ("metadata", "reviews", "questions") if self.profile == "full" else ("metadata", "reviews")
 
-    def load_batch(self, messages: DataFrame, batch_id: int) -> list[tuple]:
-        """Load one batch (any mix of topics); returns the phase rows written to the load log."""
+    def load_batch(self, messages: DataFrame, batch_id: int, distinct: bool = False) -> list[tuple]:
+        """Load one batch (any mix of topics); returns the phase rows written to the load log.
+
+        ``distinct`` tells that no message comes twice and that reading them again is cheap.
+        """
         log = PhaseLog(self.run_id, batch_id, self.rate_limit)
         if self.decode_partitions:
             messages = messages.repartition(self.decode_partitions)
         seen = Observation()
         messages = messages.observe(seen, *[F.count(F.when(F.col("topic") == f, 1)).alias(f) for f in FEEDS])
-        batch = distinct_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [batch]
+        batch = messages if distinct else distinct_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [] if distinct else [batch]
         try:
             present = {r["topic"]: r["n"] for r in
                        batch.groupBy("topic").agg(F.count(F.lit(1)).alias("n")).collect()}

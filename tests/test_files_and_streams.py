@@ -9,6 +9,7 @@ from conftest import make_messages
 from docgraph.plans.load_jobs import load_document_files
 from docgraph.sources.files import read_document_lines
 from docgraph.streaming.job import FeedLoad, message_file_stream
+from docgraph.streaming.loader import GraphLoader
 from fixture_feeds import METADATA_BATCH_1, METADATA_BATCH_2, REVIEWS
 
 
@@ -71,6 +72,26 @@ def test_stream_resumes_from_checkpoint_and_replay_changes_nothing(spark, scratc
     assert sorted(map(repr, replay.store.vertices("Item").collect())) == before
 
 
+def test_parts_keep_the_cap_and_read_each_message_once(spark, scratch, monkeypatch):
+    """Copies of a message don't push a part above the cap, and 100 parts read what one reads."""
+    loaded, read = [], spark.sparkContext.accumulator(0)
+    load = GraphLoader.load_batch
+    monkeypatch.setattr(GraphLoader, "load_batch", lambda self, messages, *args, **kwargs: (
+        loaded.append(messages.groupBy("partition").count().agg(F.max("count")).first()[0]), load(self, messages, *args, **kwargs))[1])
+    reviews = [f'{{"reviewerID": "C{i}", "asin": "{i % 7}"}}' for i in range(20)]
+    messages = make_messages(spark, "reviews", reviews).unionByName(make_messages(spark, "reviews", reviews, partition=1))
+    messages.unionByName(messages).repartition(3).write.parquet(f"{scratch}/topic")
+    counted = F.udf(lambda value: (read.add(1), value)[1], "string")
+    totals = []
+    for cap in (3, None):
+        stream = message_file_stream(spark, f"{scratch}/topic").withColumn("value", counted("value"))
+        FeedLoad(spark, f"{scratch}/g{cap}", f"{scratch}/c{cap}", "core", cap).run(stream, ("reviews",))
+        totals.append((len(loaded), max(loaded), read.value))
+        loaded.clear()
+        read.value = 0
+    assert totals == [(7, 3, 80), (1, 20, 80)]
+
+
 def test_idle_feeds_stop_the_load_from_the_caller(spark, scratch):
     topic = f"{scratch}/topic"
     _append_to_topic(topic, make_messages(spark, "reviews", REVIEWS))
