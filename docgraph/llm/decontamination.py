@@ -120,15 +120,16 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     size = items.agg(F.coalesce(F.sum(F.octet_length("text") + 20), F.lit(0))).first()[0]
     parts = 1 + size // broadcast_bytes
     own = without_columns(docs, "n_words", "spans", "items")
-    hits = [_hits(F.col(text), [tuple(r) for r in items.where(
-        F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()], width, spark)
-        for part in range(parts)]
+    # The row travels as one column, so that names made here can't clash with its own.
+    found = own.select(F.struct("*").alias("row"), *[_hits(F.col(text), [tuple(r) for r in items.where(
+        F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()], width, spark).alias(f"found{part}")
+        for part in range(parts)])
+    columns = [F.col(f"row.`{c}`").alias(c) for c in own.columns]
     if parts == 1:
-        return own.withColumn("found", hits[0]).select(*[F.col(f"`{c}`") for c in own.columns], "found.*")
-    found = own.withColumns({f"found{i}": h for i, h in enumerate(hits)})
+        return found.select(*columns, "found0.*")
     every = [F.col(f"found{i}") for i in range(parts)]
     return found.select(
-        *[F.col(f"`{c}`") for c in own.columns], every[0]["n_words"].alias("n_words"),
+        *columns, every[0]["n_words"].alias("n_words"),
         joined_spans(F.array_sort(F.flatten(F.array(*[f["spans"] for f in every])))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.array(*[f["items"] for f in every])))).alias("items"))
 

@@ -31,14 +31,14 @@ UNDETERMINED = "und"
 REMEMBERED_WORDS = 500_000
 #: Words whose segmentations are summed at once, about 1.5 KB each.
 WORDS_AT_ONCE = 40_000
-#: Texts that are split into words at once.
-TEXTS_AT_ONCE = 400
-#: Longer runs of letters are scored in parts.
-LONGEST_WORD = 30
+#: Texts that are split into words at once, fewer if they have more characters than the second number.
+TEXTS_AT_ONCE, CHARACTERS_AT_ONCE = 400, 2_000_000
+#: Letters after which a word's probabilities are scaled, so that those of long words don't vanish.
+SCALED_AFTER = 8
 #: Added to each piece's expected count.
 SMOOTHING = 0.05
 
-_LETTERS = regex.compile(r"[\p{L}\p{M}]+")
+_LETTERS = regex.compile(r"\p{M}*+\p{L}[\p{L}\p{M}]*+")
 _WORD_START = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 22
@@ -56,8 +56,7 @@ def stretches(text: str) -> list[bytes]:
 def letter_runs(stretch: bytes) -> list[str]:
     """The words to score in a stretch: its letters, without other non-ASCII characters."""
     text = stretch.decode("utf-8", "surrogatepass")
-    runs = [text] if text.isalpha() else _LETTERS.findall(text)
-    return [r[i:i + LONGEST_WORD] for r in runs for i in range(0, len(r), LONGEST_WORD)]
+    return [text] if text.isalpha() else _LETTERS.findall(text)
 
 
 def vocabulary(path: str) -> list[str]:
@@ -129,31 +128,42 @@ class Lattice:
         order = np.argsort(places, kind="stable")
         return np.split(order, np.flatnonzero(np.diff(places[order])) + 1)
 
-    def forward(self, arcs, first, last, probability: np.ndarray) -> np.ndarray:
-        """Summed probability of all ways to reach each position; columns are languages.
+    def _reached(self, start, end, piece, place, origin, sizes, step, probability: np.ndarray) -> np.ndarray:
+        """Log of the summed probability of all ways from each word's origin to each position;
+        columns are languages.
 
         Arcs that leave the same place in their words reach different positions, so each place
-        is one array operation.
+        is one array operation, which reaches no further than a piece is long.
         """
-        reach = np.zeros((last[-1] + 1, probability.shape[1]))
-        reach[first] = 1
-        for group in self._by(arcs[3]):
-            start, end, piece = arcs[:3, group]
-            reach[end] += reach[start] * probability[piece]
-        return reach
+        reach, scale = np.zeros((2, sizes.sum() + len(sizes), probability.shape[1]))
+        reach[origin] = 1
+        going, window = np.arange(len(sizes)), max(self.longest, SCALED_AFTER + 1)
+        for group in self._by(place):
+            at = place[group[0]]
+            if at and at % SCALED_AFTER == 0:
+                going = going[sizes[going] > at]
+                ahead = origin[going, None] + step * np.minimum(np.arange(at, at + window), sizes[going, None])
+                most = reach[ahead].max(axis=1, keepdims=True)
+                reach[ahead] /= most
+                scale[ahead] = scale[ahead[:, :1]] + np.log(most)
+            reach[end[group]] += reach[start[group]] * probability[piece[group]]
+        return np.log(reach) + scale
+
+    def forward(self, arcs, first, last, probability: np.ndarray) -> np.ndarray:
+        """Log of the summed probability of all ways to cut each word up to each position."""
+        return self._reached(*arcs[:4], first, last - first, 1, probability)
 
     def expected(self, words: list[str], times: np.ndarray) -> np.ndarray:
         """How often each piece is expected in words that occur so many times, if all pieces were
         equally probable."""
         arcs, first, last = self.arcs(words)
+        sizes, (start, end, piece) = last - first, arcs[:3]
         p = np.full((self.unknown + 1, 1), 1 / self.unknown)
-        reach = self.forward(arcs, first, last, p)[:, 0]
-        rest = np.zeros(len(reach))
-        rest[last] = times / reach[last]
-        for group in self._by(-arcs[4]):
-            start, end, piece = arcs[:3, group]
-            rest[start] += rest[end] * p[piece, 0]
-        return np.bincount(arcs[2], reach[arcs[0]] * p[arcs[2], 0] * rest[arcs[1]], self.unknown + 1)
+        before = self.forward(arcs, first, last, p)[:, 0]
+        word = np.repeat(np.arange(len(words)), sizes + 1)
+        after = self._reached(end, start, piece, sizes[word[end]] - arcs[4], last, sizes, -1, p)[:, 0]
+        ways = np.exp(before[start] + np.log(p[0, 0]) + after[end] - before[last][word[start]])
+        return np.bincount(piece, ways * times[word[start]], self.unknown + 1)
 
 
 @dataclass(eq=False)
@@ -222,7 +232,7 @@ class _WordScores:
         new = [*{w for own in runs.values() for w in own if w.encode() not in self.rows}]
         if new:
             arcs, first, last = self.lattice.arcs(new)
-            scores = np.log(self.lattice.forward(arcs, first, last, self.model.probability)[last])
+            scores = self.lattice.forward(arcs, first, last, self.model.probability)[last]
             self._add([w.encode() for w in new], np.column_stack([scores, np.ones(len(new))]))
         mixed = [s for s in unknown if s not in self.rows]
         self._add(mixed, [self.table[[self.rows[w.encode()] for w in runs[s]]].sum(axis=0) for s in mixed])
@@ -242,6 +252,18 @@ class _WordScores:
         return np.stack([self.table[np.fromiter(map(get, s), np.int64, len(s))].sum(axis=0, dtype=float) for s in split])
 
 
+def _groups(texts: pd.Series) -> Iterator[list[str]]:
+    group, size = [], 0
+    for text in texts:
+        if group and (len(group) == TEXTS_AT_ONCE or size + len(text or "") > CHARACTERS_AT_ONCE):
+            yield group
+            group, size = [], 0
+        group.append(text or "")
+        size += len(text or "")
+    if group:
+        yield group
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The documents with ``lang_pred`` and ``score``.
 
@@ -256,8 +278,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words, languages = keep_in_worker(_WordScores, sent.value), np.array([*sent.value.languages, UNDETERMINED], object)
         for texts in batches:
-            parts = [words.of([t or "" for t in texts[i:i + TEXTS_AT_ONCE]])
-                     for i in range(0, len(texts), TEXTS_AT_ONCE)]
+            parts = [words.of(group) for group in _groups(texts)]
             table = np.concatenate(parts) if parts else np.zeros((0, len(languages)))
             logs, letters = table[:, :-1], table[:, -1] > 0
             if len(languages) == 1:
@@ -269,7 +290,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                                 "score": np.where(letters, sure, 0.0)})
 
     own = without_columns(docs, "lang_pred", "score")
-    return own.withColumn("judged", judge(F.col(text))).select(*[F.col(f"`{c}`") for c in own.columns], "judged.*")
+    # The row travels as one column, so that a name made here can't clash with its own.
+    judged = own.select(F.struct("*").alias("row"), judge(F.col(text)).alias("judged"))
+    return judged.select(*[F.col(f"row.`{c}`").alias(c) for c in own.columns], "judged.*")
 
 
 def piece_vocabulary() -> str:

@@ -59,3 +59,12 @@ def test_stages_take_an_empty_table(spark, scratch):
     docs = spark.read.parquet(f"{scratch}/documents.parquet").where("false")
     for _, stage in C.STAGES:
         assert stage(spark, docs, scratch).count() == 0
+
+
+def test_other_and_doubtful_languages_go(spark, scratch):
+    rows = [(1, "the cat and the hat are in the house", "en"), (2, "le chat et la souris sont dans la maison", "fr"),
+            (3, "qqq", None), (4, "THE HAT AND THE CAT", None), (5, "la maison et le chat", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda **options: [r["doc_id"] for r in C.keep_known_languages(spark, docs, scratch, **options).orderBy("doc_id").collect()]
+    assert kept() == [1, 2, 4, 5] and kept(least_score=0.0) == [1, 2, 3, 4, 5]
+    assert kept(wanted=("fr",)) == [2, 5] and kept(wanted=("de",)) == []

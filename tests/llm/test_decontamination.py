@@ -35,10 +35,11 @@ def cases():
 
 def check(spark, **kw):
     docs, items = cases()
-    table = spark.createDataFrame([(i, d, 7) for i, d in enumerate(docs)], "doc_id long, text string, items int")
+    table = spark.createDataFrame([(i, d, 7, 8, 9) for i, d in enumerate(docs)], "doc_id long, text string, items int, found0 int, row int")
     bench = spark.createDataFrame(items, "item_id long, text string")
     got = find_benchmark_passages(table, bench, **kw).orderBy("doc_id").collect()
     for row, doc in zip(got, docs, strict=True):
+        assert (row["found0"], row["row"]) == (8, 9)
         inside = [i for s in row["spans"] for i in range(s["first"], s["last"] + 1)]
         assert (row["n_words"], inside, list(row["items"])) == brute_force(doc, items), doc
 
