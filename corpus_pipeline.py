@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgraph.llm.decontamination import find_benchmark_passages
-from docgraph.llm.language import UNDETERMINED, identify_languages, learn_languages, piece_vocabulary
+from docgraph.llm.language import identify_languages, learn_languages, piece_vocabulary
 from docgraph.llm.near_duplicates import near_duplicates
 from docgraph.llm.packing import pack_documents
 from docgraph.llm.surrogates import replace_personal_data
@@ -24,22 +24,30 @@ from docgraph.session import scratch_path
 SURROGATE_SECRET = "SURROGATE_SECRET"
 
 
+#: Documents whose language is less probable than this go.
+LEAST_LANGUAGE_SCORE = 0.9
+
+
 def _whole(docs: DataFrame, *columns: str) -> DataFrame:
     """The given columns beside the whole row, so that an operator's columns can't clash."""
     return docs.select(F.struct("*").alias("document"), *columns)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that the documents are labelled with.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str, wanted: tuple[str, ...] | None = None,
+                         least_score: float = LEAST_LANGUAGE_SCORE) -> DataFrame:
+    """Documents that are surely in one of the wanted languages, or of all that documents are labelled
+    with if none are named.
 
-    Texts that are null or have no letter go. If no document is labelled, no language is known and
-    all stay.
+    Texts that are null or have no letter go, and those whose language is less probable than
+    ``least_score``: mixtures, codes and lists of names. If no document is labelled, no language is
+    known and all stay.
     """
     model = learn_languages(docs, piece_vocabulary())
     if not model.languages:
         return docs
     judged = identify_languages(_whole(docs, "text"), model)
-    return judged.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
+    kept = F.col("lang_pred").isin(*(wanted or model.languages)) & (F.col("score") >= least_score)
+    return judged.where(kept).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
