@@ -29,8 +29,8 @@ UNDETERMINED = "und"
 
 #: Words that a Python worker remembers or counts at once, about 200 bytes each.
 REMEMBERED_WORDS = 500_000
-#: Words whose segmentations are summed at once, about 1.5 KB each.
-WORDS_AT_ONCE = 40_000
+#: Words whose segmentations are summed at once, about 2 KB each.
+WORDS_AT_ONCE = 20_000
 #: Texts that are split into words at once, fewer if they have more characters than the second number.
 TEXTS_AT_ONCE, CHARACTERS_AT_ONCE = 400, 2_000_000
 #: Letters after which a word's probabilities are scaled, so that those of long words don't vanish.
@@ -230,10 +230,11 @@ class _WordScores:
     def learn(self, unknown: list[bytes]):
         runs = {s: letter_runs(s) for s in unknown}
         new = [*{w for own in runs.values() for w in own if w.encode() not in self.rows}]
-        if new:
-            arcs, first, last = self.lattice.arcs(new)
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            words = new[i:i + WORDS_AT_ONCE]
+            arcs, first, last = self.lattice.arcs(words)
             scores = self.lattice.forward(arcs, first, last, self.model.probability)[last]
-            self._add([w.encode() for w in new], np.column_stack([scores, np.ones(len(new))]))
+            self._add([w.encode() for w in words], np.column_stack([scores, np.ones(len(words))]))
         mixed = [s for s in unknown if s not in self.rows]
         self._add(mixed, [self.table[[self.rows[w.encode()] for w in runs[s]]].sum(axis=0) for s in mixed])
 
