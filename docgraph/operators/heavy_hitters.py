@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docgraph.session import checkpoint_root
+
 
 def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
     """(key, estimate, rows): per-key lower-bound estimates and the rows each task read.
@@ -55,10 +57,11 @@ def heavy_hitters(df: DataFrame, key: str, share: float, k: int) -> DataFrame:
     """Keys whose estimated count is at least ``share`` of all rows, with the estimate.
 
     Returns (key, estimate, total). With k counters the estimate undercounts by at most
-    total / (k + 1).
+    total / (k + 1). The rows are read once: the tasks' summaries are kept, and tell their number too.
     """
-    parts = misra_gries(df, key, k)
-    total = df.agg(F.count(key)).scalar()
+    checkpoint_root(df.sparkSession)
+    parts = misra_gries(df, key, k).checkpoint(eager=True)
+    total = F.lit(parts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
     merged = (parts.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.sum("estimate").alias("estimate")))
     return (merged.withColumn("total", total)

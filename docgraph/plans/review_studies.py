@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docgraph.functions.columns import key_of, seconds_to_timestamp
 from docgraph.operators.as_of import value_as_of
+from docgraph.operators.edges import newest_reviews
 from docgraph.operators.similarity import most_similar
 from docgraph.plans.product_graph import ProductGraph
 
@@ -28,3 +29,23 @@ def review_price_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "reviewerID", "asin", "overall", seconds_to_timestamp("unixReviewTime").alias("timestamp"))
     return value_as_of(reviews, graph.metadata.select("asin", "timestamp", "price", "offset", "partition"), "asin",
                        "timestamp", "price", ["offset", "partition"]).drop("timestamp")
+
+
+def review_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, every word of its products' current reviews: reviews with the word and their
+    average rating.
+
+    Words are runs of letters, marks and digits, in lower case; a review counts once for each. They are
+    counted per product before categories multiply them, so neither a common word nor a hot product
+    is one task's work.
+    """
+    graph = ProductGraph(spark, data_dir)
+    reviews = newest_reviews(graph.reviews, ("overall", "summary", "reviewText"))
+    text = F.concat_ws(" ", "summary", "reviewText")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0), F.lower))
+    per_product = reviews.select("asin", "overall", F.explode(words).alias("word")).groupBy("asin", "word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("overall").alias("total"), F.count("overall").alias("rated"))
+    categories = graph.belongs_in_category().select(
+        key_of("Item", "src").alias("asin"), key_of("Category", "dst").alias("category"))
+    return per_product.join(categories, "asin").groupBy("category", "word").agg(
+        F.sum("reviews").alias("reviews"), F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"))

@@ -4,9 +4,12 @@ import random
 from collections import defaultdict
 
 import pytest
+import regex
 
 from docgraph.operators import similarity
 from docgraph.operators.as_of import value_as_of
+from docgraph.plans.graph_jobs import edges_belongs_in_category, edges_reviewed_properties
+from docgraph.plans.review_studies import review_words_by_rating
 
 
 @pytest.mark.parametrize("bucket", [2048, 7])
@@ -39,3 +42,18 @@ def test_value_as_of_equals_brute_force(spark):
     for r, (i, k, t, _) in zip(got.orderBy("id").collect(), asked):
         known = [(o, p) for key, at, p, o in changes if key == k and p is not None and t is not None and at <= t]
         assert (r["id"], r["price"]) == (i, max(known)[1] if known else None)
+
+
+def test_words_by_rating_equal_a_count_by_hand(spark, data_root):
+    sf, found = f"{data_root}/sf0.001", defaultdict(list)
+    categories = defaultdict(set)
+    for r in edges_belongs_in_category(spark, sf).collect():
+        categories[r["src"]].add(r["dst"].removeprefix("Category:"))
+    for r in edges_reviewed_properties(spark, sf).collect():
+        for word in {w.lower() for t in (r["summary"], r["reviewText"]) for w in regex.findall(r"[\p{L}\p{M}\p{Nd}]+", t or "")}:
+            for category in categories[r["dst"]]:
+                found[category, word].append(r["rating"])
+    rows = {(r["category"], r["word"]): (r["reviews"], r["avg_rating"]) for r in review_words_by_rating(spark, sf).collect()}
+    rated = {k: [x for x in v if x is not None] for k, v in found.items()}
+    assert len(rows) > 1000 and rows.keys() == found.keys()
+    assert all(rows[k] == (len(v), pytest.approx(sum(rated[k]) / len(rated[k])) if rated[k] else None) for k, v in found.items())
