@@ -26,34 +26,37 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
-def stream_dedup_redeliveries(spark: SparkSession, data_dir: str, retention: str = "7 days") -> DataFrame:
-    """The three feeds as one stream, each message once, written to a Parquet table."""
-    root = scratch_path(spark, "dedup")
-    stream = None
-    for topic in TOPIC_TABLES:
+def _distinct_messages(spark: SparkSession, data_dir: str, topics) -> stateful.DistinctMessages:
+    """The topics as one stream, each message written once."""
+    root = scratch_path(spark, "distinct_messages")
+    table, stream = stateful.DistinctMessages(spark, f"{root}/messages"), None
+    for topic in topics:
         s = topic_stream(spark, data_dir, topic)
         stream = s if stream is None else stream.unionByName(s)
-    query = (stateful.dedup_redeliveries(stream, retention).writeStream.format("parquet")
-             .option("path", f"{root}/messages").option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
-    _run_to_end(query)
-    return spark.read.parquet(f"{root}/messages").select("topic", "partition", "offset", "timestamp", "value")
+    _run_to_end(stream.writeStream.foreachBatch(table.write).option("checkpointLocation", f"{root}/_checkpoint")
+                .trigger(availableNow=True).start())
+    return table
+
+
+def stream_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three feeds as one stream, each message once, written to a Parquet table."""
+    return _distinct_messages(spark, data_dir, TOPIC_TABLES).messages().drop("batch")
 
 
-def stream_item_review_counts(spark: SparkSession, data_dir: str, retention: str = "7 days") -> DataFrame:
-    """Running per-product review statistics, updated per batch into tables keyed by asin."""
+def stream_item_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-product review statistics, updated per batch into tables keyed by asin.
+
+    The distinct messages are written first and streamed from there, so late ones count too.
+    """
+    messages = f"{_distinct_messages(spark, data_dir, ['reviews']).folder}/*"
     root = scratch_path(spark, "item_review_counts")
-    stats = stateful.KeyedUpdates(spark, f"{root}/stats", "asin")
-    reviewers = stateful.KeyedUpdates(spark, f"{root}/reviewers", "asin")
-    q1 = (stateful.review_stats_updates(topic_stream(spark, data_dir, "reviews"), retention)
-          .writeStream.outputMode("update").foreachBatch(stats.write)
-          .option("checkpointLocation", f"{root}/_checkpoint_stats").trigger(availableNow=True).start())
-    q2 = (stateful.reviewer_count_updates(topic_stream(spark, data_dir, "reviews"), retention)
-          .writeStream.outputMode("update").foreachBatch(reviewers.write)
-          .option("checkpointLocation", f"{root}/_checkpoint_reviewers").trigger(availableNow=True).start())
-    _run_to_end(q1)
-    _run_to_end(q2)
-    return stateful.item_review_counts(stats.current(), reviewers.current())
+    tables = []
+    for name, updates in (("stats", stateful.review_stats_updates), ("reviewers", stateful.reviewer_count_updates)):
+        tables.append(stateful.KeyedUpdates(spark, f"{root}/{name}", "asin"))
+        _run_to_end(updates(message_file_stream(spark, messages)).writeStream.outputMode("update")
+                    .foreachBatch(tables[-1].write).option("checkpointLocation", f"{root}/_checkpoint_{name}")
+                    .trigger(availableNow=True).start())
+    return stateful.item_review_counts(*[table.current() for table in tables])
 
 
 def stream_daily_review_windows(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:

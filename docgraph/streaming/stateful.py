@@ -1,7 +1,7 @@
 """Stateful streaming operators over message feeds.
 
-* :func:`dedup_redeliveries` keeps each message once, with state bounded by a retention window
-  on message time (copies of a message carry the same broker timestamp).
+* :class:`DistinctMessages` keeps each message once, however late its first delivery is. Copies carry
+  the same broker timestamp, so only messages of a batch's own span of time are looked up.
 * :func:`review_stats_updates` and :func:`reviewer_count_updates` keep running per-product
   review statistics; their update-mode output is written per batch into a table keyed by asin.
 * :func:`daily_review_windows` counts reviews per product and UTC day of review in event-time
@@ -10,39 +10,60 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from docgraph.schema import REVIEWS_FEED
+from docgraph.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, REVIEWS_FEED
+from docgraph.session import path_exists
 from docgraph.sources.decode import valid_records
+from docgraph.sources.messages import MESSAGE_KEY, distinct_messages
 
-MESSAGE_KEY = ["topic", "partition", "offset"]
 
+class DistinctMessages:
+    """A table of messages that takes each (topic, partition, offset) once, batch by batch.
 
-def dedup_redeliveries(messages: DataFrame, retention: str = "7 days") -> DataFrame:
-    """Each (topic, partition, offset) once; state older than ``retention`` of message time is
-    dropped, so a copy arriving later than that is treated as late and not emitted again."""
-    return (messages.withWatermark("timestamp", retention)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-
-
-def valid_reviews_once(messages: DataFrame, retention: str = "7 days") -> DataFrame:
-    """Valid review records of a message stream, each message once."""
-    return valid_records(dedup_redeliveries(messages, retention), REVIEWS_FEED)
+    The table itself is the memory of what has been seen, so a stream keeps no state for it, and a
+    late message is told from a late copy. A retried batch overwrites its own folder.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
 
-def review_stats_updates(messages: DataFrame, retention: str = "7 days") -> DataFrame:
-    """Running per-asin totals: reviews, rated reviews, rating sum, first and last review time."""
-    reviews = valid_reviews_once(messages, retention)
+    def messages(self) -> DataFrame:
+        schema = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("batch", T.LongType())])
+        if not path_exists(self.spark, self.folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.folder)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = distinct_messages(batch.select(*MESSAGE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            first, last = arrived.agg(F.min("timestamp"), F.max("timestamp")).select(
+                *[F.unix_micros(F.col(f"{f}(timestamp)")) for f in ("min", "max")]).first()
+            time = lambda micros: F.timestamp_micros(F.lit(micros).cast("long"))
+            seen = self.messages().where((F.col("batch") != batch_id) & F.col("timestamp").between(time(first), time(last)))
+            new = arrived.join(seen.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+            new.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
+        finally:
+            arrived.unpersist()
+
+
+def review_stats_updates(messages: DataFrame) -> DataFrame:
+    """Running per-asin totals of distinct messages: reviews, rated reviews, rating sum, first and last
+    review time."""
+    reviews = valid_records(messages, REVIEWS_FEED)
     return reviews.groupBy("asin").agg(
         F.count(F.lit(1)).alias("reviews"), F.count("overall").alias("rated"),
         F.sum("overall").alias("rating_sum"),
         F.min("unixReviewTime").alias("first_time"), F.max("unixReviewTime").alias("last_time"))
 
 
-def reviewer_count_updates(messages: DataFrame, retention: str = "7 days") -> DataFrame:
+def reviewer_count_updates(messages: DataFrame) -> DataFrame:
     """Running number of distinct reviewers per asin (state: the distinct (asin, reviewer) pairs)."""
-    pairs = valid_reviews_once(messages, retention).dropDuplicates(["asin", "reviewerID"])
+    pairs = valid_records(messages, REVIEWS_FEED).dropDuplicates(["asin", "reviewerID"])
     return pairs.groupBy("asin").agg(F.count(F.lit(1)).alias("reviewers"))
 
 

@@ -136,3 +136,16 @@ def test_daily_windows_close_and_drop_late_reviews(spark, scratch):
     # several stateful operators are chained).
     assert ("A", 0, 2) in got and ("B", 1, 1) in got and ("A", 10, 1) in got
     assert not any(asin == "B" and d == 0 for asin, d, _ in got)
+
+
+def test_late_messages_are_told_from_late_copies(spark, scratch):
+    """The second batch brings a first delivery a year late, copies of both ages and a new message."""
+    from docgraph.streaming.stateful import DistinctMessages
+    table = DistinctMessages(spark, f"{scratch}/t")
+    message = lambda offset, year: ("reviews", 0, offset, f"{year}-01-01 00:00:00", f"v{offset}")
+    batches = [[message(1, 2011), message(5, 2013), message(5, 2013)],
+               [message(1, 2011), message(2, 2012), message(5, 2013), message(6, 2014)], []]
+    for number, rows in [*enumerate(batches), (1, batches[1])]:  # the second is retried in the end
+        columns = "topic string, partition int, offset long, timestamp string, value string"
+        table.write(spark.createDataFrame(rows, columns).withColumn("timestamp", F.to_timestamp("timestamp")), number)
+    assert [r["offset"] for r in table.messages().orderBy("offset").collect()] == [1, 2, 5, 6]
