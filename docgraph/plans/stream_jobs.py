@@ -5,14 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from docgraph.operators.document_fields import field_history, inferred_schema
 from docgraph.operators.store import GraphStore
 from docgraph.plans.load_jobs import topic_stream
 from docgraph.plans.product_graph import ProductGraph
 from docgraph.schema import FEEDS, METADATA_EDGE_LABELS, REVIEW_EDGE_LABELS
 from docgraph.session import scratch_path
-from docgraph.sources.decode import document_text
 from docgraph.sources.messages import TOPIC_TABLES, read_messages
 from docgraph.sources.publish import clean_metadata_messages, publish_in_arrival_order, write_topic
 from docgraph.streaming.job import message_file_stream
@@ -104,30 +103,17 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feed string, stage string, rows long")
 
 
-def infer_feed_schema(spark: SparkSession, data_dir: str, sampling_ratio: float = 1.0) -> DataFrame:
+def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema discovered from each feed's documents, field by field, beside the declared type.
 
-    Inference reads the documents once (optionally a sample); the result is meant to be pinned
-    as the feed's declared schema, so later loads neither re-infer nor drift with the batch.
+    The documents are read once. The result is meant to be pinned as the feed's declared schema, so
+    later loads neither re-infer nor drift with the batch.
     """
     rows = []
     for topic, feed in FEEDS.items():
-        folder = f"{scratch_path(spark, 'infer')}/{topic}"
-        text = read_messages(spark, data_dir, topic).select(document_text(feed, F.col("value")).alias("value"))
-        text.write.text(folder)
-        inferred = (spark.read.option("allowSingleQuotes", str(feed.literal_notation).lower())
-                    .option("samplingRatio", str(sampling_ratio)).option("mode", "DROPMALFORMED")
-                    .json(folder).schema)
-        declared = {f.name: f.dataType.simpleString() for f in feed.schema.fields}
-        for field in inferred.fields:
-            if field.name == "_corrupt_record":
-                continue
-            rows.append((topic, field.name, field.dataType.simpleString(), declared.get(field.name)))
-        for name, dtype in declared.items():
-            if name not in inferred.fieldNames():
-                rows.append((topic, name, None, dtype))
-    schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("field", T.StringType()),
-                           T.StructField("inferred_type", T.StringType()),
-                           T.StructField("declared_type", T.StringType())])
-    return spark.createDataFrame(rows, schema).withColumn(
+        # One row per field and type, however many documents there are.
+        inferred = inferred_schema(field_history(read_messages(spark, data_dir, topic), feed).collect(), feed)
+        found, declared = ({f.name: f.dataType.simpleString() for f in s.fields} for s in (inferred, feed.schema))
+        rows += [(topic, name, found.get(name), declared.get(name)) for name in {**found, **declared}]
+    return spark.createDataFrame(rows, "topic string, field string, inferred_type string, declared_type string").withColumn(
         "agrees", F.col("inferred_type") == F.col("declared_type"))

@@ -60,32 +60,39 @@ def _shape(text: Column, feed: FeedSpec) -> Column:
     quoted = ['"[^"]*+"', "'[^']*+'"] if feed.literal_notation else ['"[^"]*+"']
     string = "|".join(quoted)
     plain = F.regexp_replace(text, r"(?s)\\.", "_")
-    names = "|".join(f.name for f in _all_fields(feed.schema))
+    names = "|".join(f.name for f in all_fields(feed.schema))
     return F.regexp_replace(plain, rf"""(["'](?:{names})["'])(?=\s*:)|{string}""", "$1~")
 
 
-def _all_fields(schema: T.StructType) -> list[T.StructField]:
+def all_fields(schema: T.StructType) -> list[T.StructField]:
     """Declared fields, those of nested records after their record."""
     return [one for f in schema.fields for one in
-            [f, *(_all_fields(f.dataType) if isinstance(f.dataType, T.StructType) else [])]]
+            [f, *(all_fields(f.dataType) if isinstance(f.dataType, T.StructType) else [])]]
 
 
 def _fields_pattern(names: list[str]) -> str:
     return rf"""["'](?:{'|'.join(names)})["']~\s*:\s*"""
 
 
-def _trailing_text(shape: Column) -> Column:
-    """Whether something follows the document's object (nested up to six levels)."""
+def _trailing_text(shape: Column, text: Column, options: dict) -> Column:
+    """Whether something follows the document's object.
+
+    A pattern clears objects of up to six levels with nothing behind them. All others are parsed within
+    a list, which shows any text behind them but a closing bracket, and within an object, which shows that.
+    """
     inner = r"\{[^{}]*+\}"
     for _ in range(5):
         inner = rf"\{{(?:[^{{}}]|{inner})*+\}}"
-    return shape.rlike(rf"(?s)^\s*{inner}\s*\S")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)
+    within = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), f"a string, {CORRUPT} string", options)
+    alone = (F.size(listed) == 1) & F.get(listed, 0).isNotNull() & within.getField(CORRUPT).isNull()
+    return ~shape.rlike(rf"(?s)^\s*{inner}\s*$") & ~F.coalesce(alone, F.lit(False))
 
 
 def _wrong_text(shape: Column, schema: T.StructType) -> Column:
     """Whether a field declared as text, or as lists of text, holds anything else."""
     texts, lists, maps = [], [], []
-    for field in _all_fields(schema):
+    for field in all_fields(schema):
         kind = field.dataType
         while isinstance(kind, T.ArrayType):
             kind = kind.elementType
@@ -161,7 +168,7 @@ def decode_messages(messages: DataFrame, feed: FeedSpec, numbers_as_text: bool =
         F.when(F.col("_doc").isNull(), F.lit("unparsable"))
         .when(F.col(f"_doc.{CORRUPT}").isNotNull()
               & (loose.isNull() | loose.getField(CORRUPT).isNotNull()), F.lit("unparsable"))
-        .when(_trailing_text(F.col("_shape")), F.lit("unparsable"))
+        .when(_trailing_text(F.col("_shape"), text, options), F.lit("unparsable"))
         .when(F.col(f"_doc.{CORRUPT}").isNotNull() | _wrong_text(F.col("_shape"), feed.schema) | no_number,
               F.lit("wrong_type"))
         .when(key_missing, F.lit("missing_key"))

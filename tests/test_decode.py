@@ -155,3 +155,10 @@ def test_other_values_in_text_fields_and_text_after_the_document_are_rejected(sp
         messages = make_messages(spark, feed.topic, list(cases))
         got = {r["value"]: r["reason"] for r in decode_messages(messages, feed).collect()}
         assert got == cases
+
+
+def test_text_after_deeply_nested_documents_is_noticed(spark):
+    deep = '{"id": "q", "x": ' + '{"a": ' * 9 + "1" + "}" * 10
+    behind = ["", " \n", " x", "}", "]", ", {}", ', "b": 1', ' {"id": "z"}']
+    got = decode_messages(make_messages(spark, "questions", [deep + b for b in behind]), QUESTIONS_FEED)
+    assert [r["reason"] for r in got.orderBy("offset").collect()] == [None, None] + ["unparsable"] * 6
