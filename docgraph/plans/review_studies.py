@@ -1,4 +1,5 @@
-"""Studies of reviews: similar reviewers, prices at the time of writing, and telling words."""
+"""Studies of reviews: similar reviewers, prices at the time of writing, telling words, dense cores and
+fair ratings."""
 
 from __future__ import annotations
 
@@ -9,7 +10,9 @@ from docgraph.functions.columns import key_of, seconds_to_timestamp
 from docgraph.operators.as_of import value_as_of
 from docgraph.operators.edges import newest_reviews
 from docgraph.operators.similarity import most_similar
+from docgraph.operators.two_sided import edge_cores, fair_ratings
 from docgraph.plans.product_graph import ProductGraph
+from docgraph.session import checkpoint_root, scratch_path
 
 
 def reviewer_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +52,29 @@ def review_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
         key_of("Item", "src").alias("asin"), key_of("Category", "dst").alias("category"))
     return per_product.join(categories, "asin").groupBy("category", "word").agg(
         F.sum("reviews").alias("reviews"), F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"))
+
+
+def dense_review_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewed product of each customer with the densest core that it belongs to.
+
+    The rows with a core of at least k are the largest set of reviews in which every customer and every
+    product has k or more: dense data for training and comparing recommenders.
+    """
+    return edge_cores(ProductGraph(spark, data_dir).reviewed()).select(
+        key_of("Customer", "src").alias("reviewerID"), key_of("Item", "dst").alias("asin"), "core")
+
+
+def fair_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products' mean ratings beside fair ones, in which reviews count by the trust in their customers.
+
+    The trust in every customer is written to a table of its own, in the checkpoint folder.
+    """
+    checkpoint_root(spark)
+    reviews = ProductGraph(spark, data_dir).reviewed_with_properties("rating").where(
+        F.col("rating").between(1, 5)).select("src", "dst", "rating").checkpoint()
+    fair, trust = fair_ratings(reviews)
+    trust.select(key_of("Customer", "src").alias("reviewerID"), F.col("value").alias("trust")).write.parquet(
+        scratch_path(spark, "customer-trust"))
+    plain = reviews.groupBy("dst").agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"))
+    return plain.join(fair, "dst").select(key_of("Item", "dst").alias("asin"), "reviews", "avg_rating",
+                                          F.col("value").alias("fair_rating"))
