@@ -2,8 +2,8 @@
 
 A rule names a host, with all its subdomains, and the beginning of a path. Each URL is expanded
 into the host-suffix and path-prefix expressions that could name a rule. Expressions meet rules on
-a short prefix of their SHA-256 digests; the full digest then confirms the match, and the longest
-matching rule decides.
+a short prefix of their SHA-256 digests alone; the full digest then confirms the match, and the
+longest matching rule decides.
 """
 
 from __future__ import annotations
@@ -60,28 +60,29 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     rules = rules.where("host IS NOT NULL AND path IS NOT NULL").select(
         F.translate("host", _UPPER, _LOWER).alias("rule_host"), F.col("path").alias("rule_path"), "verdict")
     rules = rules.groupBy("rule_host", "rule_path").agg(F.max("verdict").alias("verdict")).select(
-        F.concat("rule_host", "rule_path").alias("rule"), F.length("rule_host").alias("host_length"),
+        "rule_host", F.concat("rule_host", "rule_path").alias("rule"), F.length("rule_host").alias("host_length"),
         "verdict", F.sha2(F.concat("rule_host", "rule_path"), 256).alias("digest"),
         F.size(F.split("rule_host", r"\.")).alias("labels"), F.length("rule_path").alias("path_length"))
-    # Only expressions of a shape that some rule has are worth making: there are few shapes,
-    # because there are few label counts and path lengths.
-    shapes = rules.groupBy("labels", "path_length").agg(F.count(F.lit(1)).alias("n")).collect()
-    rules = rules.select("rule", "host_length", "verdict", "digest",
-                         F.substring("digest", 1, 8).alias("short"))
-    if sum(s["n"] for s in shapes) <= BROADCAST_RULES:
-        rules = F.broadcast(rules)
+    # Only expressions that some rule could have are worth making: those with the label count of a
+    # rule's host and, once a host has rules, with the length of one of their paths.
+    labels = rules.groupBy("labels").agg(F.count(F.lit(1)).alias("n")).collect()
+    hosts = rules.groupBy(F.col("rule_host").alias("suffix")).agg(F.collect_set("path_length").alias("lengths"))
+    rules = rules.select("rule", "host_length", "verdict", "digest", F.substring("digest", 1, 8).alias("short"))
+    if sum(s["n"] for s in labels) <= BROADCAST_RULES:
+        rules, hosts = F.broadcast(rules), F.broadcast(hosts)
 
     parts = pages.select(F.col(key).alias("key"), url_host(F.col(url)).alias("host"),
                          url_path(F.col(url)).alias("path"))
-    expressions = [F.when(F.length("path") >= s["path_length"],
-                          F.concat(F.substring_index("host", ".", -s["labels"]),
-                                   F.substring("path", 1, s["path_length"]))) for s in shapes]
-    found = F.array_distinct(F.array(F.lit(None).cast("string"), *expressions))
-    asked = parts.select("key", "host", "path", F.posexplode(found).alias("at", "expression")).withColumn(
-        "asked", F.sha2("expression", 256))
-    met = asked.join(rules, (F.substring("asked", 1, 8) == F.col("short"))
-                     & (F.col("asked") == F.col("digest")), "left")
-    best = F.max(F.when(F.col("rule").isNotNull(),
+    # The first suffix is null and meets no rule, so it stands for the page itself.
+    suffixes = F.array_distinct(F.array(F.lit(None).cast("string"), *[
+        F.substring_index("host", ".", -s["labels"]) for s in labels]))
+    known = parts.select("key", "host", "path", F.posexplode(suffixes).alias("at", "suffix")).join(hosts, "suffix", "left")
+    fitting = F.filter("lengths", lambda n: n <= F.length("path"))
+    asked = known.select("key", "host", "path", "at", "suffix", F.explode_outer(fitting).alias("length")).withColumn(
+        "asked", F.sha2(F.concat("suffix", F.expr("substring(path, 1, length)")), 256))
+    met = asked.join(rules, F.substring("asked", 1, 8) == F.col("short"), "left")
+    # Different expressions can share a short prefix; the full digests tell them apart.
+    best = F.max(F.when(F.col("asked") == F.col("digest"),
                         F.struct(F.length("rule").alias("length"), "host_length", "rule", "verdict")))
     judged = met.groupBy("key", "host", "path").agg(
         best.alias("best"), F.sum((F.col("at") == 0).cast("int")).alias("copies"))

@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 from docgraph.llm.url_filter import DEFAULT_RULES, judge_urls, rules_frame
 
 URLS = [
@@ -43,3 +45,14 @@ def test_no_rules_ties_and_repeated_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.b/")] * 3 + [(None, None)], "page_id long, url string")
     assert judge_urls(pages, rules_frame(spark, twice)).count() == 4
     assert judge_urls(pages.where("false"), rules_frame(spark, twice)).count() == 0
+
+
+def test_many_rules_and_short_prefixes_that_agree(spark):
+    """Both rules' digests begin with the same eight digits; hundreds of others have paths of all lengths."""
+    seen, number = {}, 0
+    while (short := sha256(f"h.org/{number}".encode()).hexdigest()[:8]) not in seen:
+        seen[short], number = number, number + 1
+    alike = [("h.org", f"/{seen[short]}", "allow"), ("h.org", f"/{number}", "block")]
+    rules = [*alike, *[(f"s{i}.h.org", "/" + "p" * i, "block") for i in range(300)]]
+    urls = [f"http://h.org/{seen[short]}", f"http://www.h.org/{number}", "http://s7.h.org/ppppppppp", "http://s7.h.org/ppp"]
+    assert judged(spark, urls, rules) == [expected(u, rules) for u in urls]
