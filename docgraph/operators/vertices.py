@@ -47,14 +47,15 @@ def described_keys(metadata: DataFrame) -> DataFrame:
     return metadata.select("asin").distinct()
 
 
-def related_targets(metadata: DataFrame, lists=CORE_RELATED_LISTS) -> DataFrame:
-    """(asin, list, target) for every non-null element of the given related lists, repeats kept."""
+def related_targets(metadata: DataFrame, lists=CORE_RELATED_LISTS, kept: tuple[str, ...] = ()) -> DataFrame:
+    """(asin, list, target) for every non-null element of the given related lists, repeats kept; with
+    the ``kept`` columns of the record."""
     exploded = metadata.select(
-        "asin",
+        "asin", *kept,
         F.explode(F.array(*[F.struct(F.lit(name).alias("list"),
                                      F.col(f"related.{name}").alias("targets")) for name in lists]))
         .alias("l"))
-    return (exploded.select("asin", F.col("l.list").alias("list"),
+    return (exploded.select("asin", *kept, F.col("l.list").alias("list"),
                             F.explode("l.targets").alias("target"))
             .where(F.col("target").isNotNull()))
 

@@ -1,5 +1,5 @@
-"""Studies of reviews: similar reviewers, prices at the time of writing, telling words, dense cores and
-fair ratings."""
+"""Studies of reviews: similar reviewers, prices at the time of writing, telling words, dense cores,
+fair ratings, and a test of recommendations."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from docgraph.functions.columns import key_of, seconds_to_timestamp
 from docgraph.operators.as_of import value_as_of
+from docgraph.operators.backtest import rank_last_items
 from docgraph.operators.edges import newest_reviews
 from docgraph.operators.similarity import most_similar
 from docgraph.operators.two_sided import edge_cores, fair_ratings
+from docgraph.operators.vertices import related_targets
 from docgraph.plans.product_graph import ProductGraph
 from docgraph.session import checkpoint_root, scratch_path
 
@@ -78,3 +80,13 @@ def fair_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = reviews.groupBy("dst").agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"))
     return plain.join(fair, "dst").select(key_of("Item", "dst").alias("asin"), "reviews", "avg_rating",
                                           F.col("value").alias("fair_rating"))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high the related-product lists of a customer's earlier products rank the one reviewed last.
+
+    Only lists that had arrived before that review count, so later metadata changes nothing.
+    """
+    graph = ProductGraph(spark, data_dir)
+    reviews = graph.reviews.select("reviewerID", "asin", seconds_to_timestamp("unixReviewTime").alias("time"))
+    return rank_last_items(reviews, related_targets(graph.metadata, kept=("timestamp",)))
