@@ -1,5 +1,8 @@
 """Jobs over whole message tables: layouts, rate caps, resuming, required tables and time zones."""
 
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from docgraph.plans import feed_reports, graph_jobs, load_jobs, load_log, lookup
 from docgraph.plans.product_graph import ProductGraph
 from docgraph.session import checkpoint_root
 from docgraph.sources.messages import TOPIC_TABLES
+from docgraph.streaming.loader import GraphLoader
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +44,21 @@ def test_no_loaded_batch_exceeds_the_cap_and_the_graph_is_the_same(spark, small,
     assert log.count() > 1 and log.agg(F.max("rows")).first()[0] <= 5 * partitions
 
 
+def test_capped_parts_begin_one_per_second_and_do_not_wait_for_each_other(spark, small, scratch, monkeypatch):
+    starts, second_began, load_batch = [], threading.Event(), GraphLoader.load_batch
+
+    def load(self, messages, batch_id, distinct=False):
+        starts.append(time.monotonic())
+        if batch_id == 0:
+            assert second_began.wait(60)
+        second_began.set()
+        return load_batch(self, messages, batch_id, distinct)
+
+    monkeypatch.setattr(GraphLoader, "load_batch", load)
+    load_jobs.load_feeds(spark, small, ("metadata",), load_jobs.METADATA_LABELS, graph_root=f"{scratch}/g", rate_limit=5)
+    assert len(starts) > 2 and min(b - a for a, b in zip(starts, starts[1:])) > 0.9
+
+
 def test_a_restarted_load_goes_on_in_the_same_graph(spark, small):
     first = counts(load_jobs.load_two_feeds(spark, small, graph="restarted", rate_limit=1000))
     assert counts(load_jobs.load_two_feeds(spark, small, graph="restarted", rate_limit=1000)) == first
