@@ -149,27 +149,30 @@ def reachable_within(edges: DataFrame, start: str, max_hops: int) -> DataFrame:
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, triangles, degree) in the undirected simple graph.
 
-    Edges are oriented from the endpoint of lower degree to that of higher degree (ties by id),
-    so every vertex has at most sqrt(2m) outgoing edges; each triangle is then found exactly
-    once, from its lowest vertex, by matching two of its outgoing edges with the third edge.
-    Hubs only receive edges, so no vertex expands a large neighbourhood.
+    Edges are oriented from the endpoint of lower degree to that of higher degree (ties by number),
+    so every vertex has at most sqrt(2m) outgoing edges. Each edge (u, v) then meets the list of v's
+    outgoing edges with those of u that lead beyond v: what both have in common closes a triangle,
+    which is found exactly once. Vertices go by number, so a candidate costs a few bytes of a list
+    and not a row of ids. Hubs only receive edges, so no vertex expands a large neighbourhood.
     """
-    und = undirected_simple(edges)
+    und = _cut(undirected_simple(edges))
     degree = und.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
-    rank = degree.select("id", F.struct("degree", "id").alias("r"))
-    oriented = (und.join(rank.withColumnRenamed("id", "src").withColumnRenamed("r", "rs"), "src")
-                .join(rank.withColumnRenamed("id", "dst").withColumnRenamed("r", "rd"), "dst")
-                .where(F.col("rs") < F.col("rd")).select("src", "dst"))
-    oriented = _cut(oriented)
-    a = oriented.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    b = oriented.select(F.col("src").alias("u"), F.col("dst").alias("w"))
-    wedges = a.join(b, "u").where(F.col("v") != F.col("w"))
-    closing = oriented.select(F.col("src").alias("v"), F.col("dst").alias("w"))
-    triangles = wedges.join(closing, ["v", "w"])
-    corners = triangles.select(F.explode(F.array("u", "v", "w")).alias("id"))
-    per_vertex = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    degree = _cut(degree.withColumn("number", F.monotonically_increasing_id()))
+    end = lambda name: degree.select(F.col("id").alias(name), F.struct("degree", "number").alias(f"{name}_place"))
+    oriented = und.join(end("src"), "src").join(end("dst"), "dst").where("src_place < dst_place")
+    ahead = _cut(oriented.groupBy(F.col("src_place.number").alias("u")).agg(
+        F.sort_array(F.collect_list("dst_place")).getField("number").alias("ahead")))
+    sides = ahead.select("u", "ahead", F.posexplode("ahead").alias("place", "v")).select(
+        "u", "v", F.slice("ahead", F.col("place") + 2, F.size("ahead")).alias("beyond")).where(F.size("beyond") > 0)
+    closed = sides.join(ahead.withColumnRenamed("u", "v"), "v").select(
+        "u", "v", F.array_intersect("beyond", "ahead").alias("w"))
+    corner = lambda number, n: F.struct(number.alias("number"), n.cast("long").alias("n"))
+    corners = closed.select(F.inline(F.concat(
+        F.array(corner(F.col("u"), F.size("w")), corner(F.col("v"), F.size("w"))),
+        F.transform("w", lambda w: corner(w, F.lit(1))))))
+    per_vertex = corners.groupBy("number").agg(F.sum("n").alias("triangles"))
     return (vertices.select("id").distinct()
-            .join(per_vertex, "id", "left").join(degree, "id", "left")
+            .join(degree, "id", "left").join(per_vertex, "number", "left")
             .select("id", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"),
                     F.coalesce("degree", F.lit(0)).cast("long").alias("degree")))
 

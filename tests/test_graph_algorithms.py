@@ -82,6 +82,15 @@ def test_triangles_match_brute_force(spark):
     assert got == {v: (tri[v], len(adj[v])) for v in vs}
 
 
+def test_triangle_candidates_travel_in_lists_not_as_rows(spark):
+    vertices, e, _ = _graph(spark, [(f"n{a}", f"n{b}") for a, b in itertools.combinations(range(30), 2)])
+    counts = GA.triangle_counts(vertices, e)
+    assert {(r["triangles"], r["degree"]) for r in counts.collect()} == {(29 * 28 // 2, 29)}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and "array_intersect" in plan and not any(" AND " in line for line in joins)
+
+
 def test_reachable_within_hops(spark):
     edges = [("s", "a"), ("a", "b"), ("b", "c"), ("c", "d"), ("a", "s"), ("s", "c")]
     _, e, _ = _graph(spark, edges)
