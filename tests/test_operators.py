@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from docgraph.operators import heavy_hitters, pairs, quantiles, ranking, sampling
@@ -28,6 +29,23 @@ def test_shared_group_pairs_matches_brute_force_with_tiny_buckets(spark):
     assert got == {k: v for k, v in brute.items() if v >= 2}
 
 
+@pytest.mark.parametrize("least, large", [(1, 62), (1, 2), (2, 2), (3, 3)])
+def test_shared_group_pairs_with_large_and_small_groups(spark, monkeypatch, least, large):
+    monkeypatch.setattr(pairs, "LARGE_GROUPS", large)
+    rng = random.Random(8)
+    groups = {f"g{g}": {f"i{rng.randrange(30):02}" for _ in range(3 + 60 // (g + 1))} for g in range(25)}
+    df = spark.createDataFrame([(g, m) for g, members in groups.items() for m in members], "g string, m string")
+    brute = Counter(pair for members in groups.values() for pair in itertools.combinations(sorted(members), 2))
+    got = pairs.shared_group_pairs(df, "g", "m", min_shared=least, block=4).collect()
+    assert {(r[0], r[1]): r[2] for r in got} == {k: v for k, v in brute.items() if v >= least}
+
+
+def test_pairs_that_share_one_large_group_stay_in_the_join(spark):
+    rows = [("hot", f"i{i}") for i in range(100)] + [("warm", "i1"), ("warm", "i2")]
+    met = pairs.met_pairs(spark.createDataFrame(rows, "g string, m string"), 2, 16)
+    assert [tuple(r) for r in met.collect()] == [("i1", "i2", 2, 0)]
+
+
 def test_top_k_per_group_with_hot_group_and_ties(spark):
     rows = [("hot", i % 7, f"k{i:03d}") for i in range(500)] + [("small", 1, "a"), ("small", 1, "b")]
     df = spark.createDataFrame(rows, "g string, v int, k string")
