@@ -31,6 +31,23 @@ def test_most_similar_equals_brute_force(spark, monkeypatch, bucket):
     assert len(rows) == len(expected) and set(rows) == expected
 
 
+def test_most_similar_with_few_large_items(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LARGE_ITEMS", 2)
+    test_most_similar_equals_brute_force(spark, monkeypatch, 7)
+
+
+def test_members_with_only_common_items_are_not_compared_one_by_one(spark, monkeypatch):
+    """Each of 200 members holds the same two items and one of its own."""
+    met, compared = similarity._met_classes, []
+    monkeypatch.setattr(similarity, "_met_classes", lambda *a: compared.append(met(*a)) or compared[-1])
+    rows = [(f"m{m:03}", i) for m in range(200) for i in ("hot", "warm", *(f"own{m}-{n}" for n in range(1 + m % 2)))]
+    rows += [(f"x{n}", f"i{n % 9}") for n in range(90)]
+    got = similarity.most_similar(spark.createDataFrame(rows, "member string, item string"), "member", "item", 3)
+    near = {(r["member"], r["rank"]): (r["similar_member"], r["shared"], r["similarity"]) for r in got.collect()}
+    assert len(near) == 600 and near["m001", 1] == ("m000", 2, 0.4) and near["m000", 3] == ("m006", 2, 0.5)
+    assert compared[0].count() == 0
+
+
 def test_value_as_of_equals_brute_force(spark):
     rng, day = random.Random(6), 86_400
     changes = [(rng.choice("aaab"), rng.randrange(6 * day) // 7200 * 7200, rng.choice([None, 0.0, 1.5, 2.5, 3.5]), o) for o in range(300)]
