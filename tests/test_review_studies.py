@@ -1,10 +1,13 @@
 """Similar sets and as-of values against plain Python, with one key that holds many rows."""
 
+import json
 import random
+import re
 from collections import defaultdict
 
 import pytest
 import regex
+from conftest import make_messages
 
 from docgraph.operators import similarity
 from docgraph.operators.as_of import value_as_of
@@ -74,3 +77,18 @@ def test_words_by_rating_equal_a_count_by_hand(spark, data_root):
     rated = {k: [x for x in v if x is not None] for k, v in found.items()}
     assert len(rows) > 1000 and rows.keys() == found.keys()
     assert all(rows[k] == (len(v), pytest.approx(sum(rated[k]) / len(rated[k])) if rated[k] else None) for k, v in found.items())
+
+
+def test_words_are_added_up_per_category_before_they_move(spark, scratch):
+    """No row is sent for each word of each product; the messages are made up for the test."""
+    feeds = {"metadata": [{"asin": f"p{i}", "categories": [["All", "Tea" if i % 2 else "Rice"]]} for i in range(6)],
+             "reviews": [{"reviewerID": f"C{c}", "asin": f"p{i}", "overall": float(1 + c), "reviewText": "Good good", "summary": f"w{i}"}
+                         for c in range(3) for i in range(7)]}
+    for topic, table in (("metadata", "meta_messages"), ("reviews", "review_messages")):
+        make_messages(spark, topic, [json.dumps(d) for d in feeds[topic]]).write.parquet(f"{scratch}/{table}.parquet")
+    words = review_words_by_rating(spark, scratch)
+    moved = re.findall(r"hashpartitioning\((.*?)\)", words._jdf.queryExecution().executedPlan().toString())
+    assert [re.sub(r"#\d+", "", keys).split(", ")[:2] for keys in moved if "word#" in keys] == [["category", "word"]]
+    got = {(r["category"], r["word"]): (r["reviews"], r["avg_rating"]) for r in words.collect()}
+    assert got == {("All", "good"): (18, 2.0), ("Tea", "good"): (9, 2.0), ("Rice", "good"): (9, 2.0)} | {
+        (category, f"w{i}"): (3, 2.0) for i in range(6) for category in ("All", "Tea" if i % 2 else "Rice")}
