@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import make_messages
 from docgraph.schema import METADATA_FEED, QUESTIONS_FEED, REVIEWS_FEED
-from docgraph.sources.decode import decode_messages
+from docgraph.sources.decode import _is_plain, decode_messages
 
 
 def _decoded(spark, feed, values):
@@ -162,3 +162,12 @@ def test_text_after_deeply_nested_documents_is_noticed(spark):
     behind = ["", " \n", " x", "}", "]", ", {}", ', "b": 1', ' {"id": "z"}']
     got = decode_messages(make_messages(spark, "questions", [deep + b for b in behind]), QUESTIONS_FEED)
     assert [r["reason"] for r in got.orderBy("offset").collect()] == [None, None] + ["unparsable"] * 6
+
+
+def test_plainly_typed_documents_are_told_from_those_to_be_searched(spark):
+    plain = ["{'asin': 'A', 'title': \"it's\", 'price': 1.5, 'salesRank': {'x': 1}, 'categories': [['a', null], []]}",
+             "{'asin': 'A\\'b', 'related': {'also_bought': ['B', 'C']}, 'other': true} ", "{}"]
+    searched = ["{'asin': 5}", "{'asin': 'A'} more", "{'asin': 'A', 'categories': ['a']}", "{'asin': 'A', 'x': {}}",
+                "{'asin': 'A', 'also_bought': 5}", "{'asin': 'A'", "null", "{'asin': 'A'}}", "{'asin': 'A',}", ""]
+    rows = make_messages(spark, "metadata", plain + searched).withColumn("plain", _is_plain(F.col("value"), METADATA_FEED))
+    assert [r["value"] for r in rows.where("plain").orderBy("offset").collect()] == plain

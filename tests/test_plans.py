@@ -5,6 +5,8 @@ scans reading only the columns a job needs."""
 import pytest
 
 from docgraph.plans import graph_jobs, lookups, reports
+from docgraph.plans.product_graph import ProductGraph
+from docgraph.schema import FULL_LABELS
 
 
 def _plan(df) -> str:
@@ -33,6 +35,20 @@ def test_whole_graph_jobs_read_each_feed_once(spark, smallest, job):
     assert plan.count("review_messages.parquet") == 1
 
 
+def test_counts_of_the_full_graph_read_each_feed_once(spark, smallest):
+    graph = ProductGraph(spark, smallest)
+    counts = graph_jobs.full_graph_counts(graph, FULL_LABELS)
+    plan = _plan(counts)
+    for table in ("meta_messages", "review_messages", "question_messages"):
+        assert plan.count(f"{table}.parquet") == 1
+    got = {r["label"]: r["elements"] for r in counts.collect()}
+    assert set(got) == set(FULL_LABELS)
+    for label, elements in (("Item", graph.full_items()), ("Category", graph.full_categories()),
+                            ("Question", graph.question_vertices()), ("has_salesRank", graph.has_sales_rank()),
+                            ("bought_after_viewing", graph.related("buy_after_viewing"))):
+        assert got[label] == elements.count()
+
+
 @pytest.mark.parametrize("job", [graph_jobs.vertices_item, graph_jobs.edges_reviewed_properties,
                                  reports.item_review_summary, reports.co_reviewed_item_pairs,
                                  graph_jobs.verify_load])
