@@ -31,6 +31,14 @@ def _by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
     return df.repartition(partitions, key)
 
 
+def _in_place(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Hash-partition by ``key`` and keep the rows where they are, to be joined there again and again.
+
+    A checkpoint's copy forgets how it was partitioned, so each join would move all its rows.
+    """
+    return _by_key(df, key, partitions).persist()
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy."""
     checkpoint_root(df.sparkSession)
@@ -96,12 +104,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     edges = _cut(edges.select("src", "dst").distinct())
     parts = _partitions(edges)
     # Edges are partitioned by source once; every round moves only one row per vertex to them.
-    e = _cut(_by_key(edges, "src", parts))
+    e = _in_place(edges, "src", parts)
     out_deg = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
-    nodes = _cut(_by_key(ids.join(out_deg, "id", "left")
-                         .select("id", F.coalesce("deg", F.lit(0)).alias("deg"))
-                         .withColumn("rank", F.lit(1.0 / n)), "id", parts))
+    nodes = _in_place(_cut(ids.join(out_deg, "id", "left")
+                           .select("id", F.coalesce("deg", F.lit(0)).alias("deg"))
+                           .withColumn("rank", F.lit(1.0 / n))), "id", parts)
     ids.unpersist()
+    kept = nodes
     # The dangling mass of a round and the change it made are read in one aggregate.
     dangling = nodes.agg(F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0))).first()[0]
     for round_no in range(1, max_rounds + 1):
@@ -114,19 +123,19 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                            (F.lit((1 - damping) / n)
                             + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + F.lit(dangling / n)))
                            .alias("rank")))
-        updated = _by_key(updated, "id", parts)
-        updated = _cut(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
+        updated = _in_place(_cut(updated) if round_no % CHECKPOINT_EVERY == 0 else updated, "id", parts)
         delta, dangling = updated.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
             F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0))).first()
-        nodes.unpersist()
-        nodes = updated.drop("old")
+        kept.unpersist()
+        kept, nodes = updated, updated.drop("old")
         if delta < tolerance:
             break
     else:
         raise RuntimeError(f"PageRank has not settled after {max_rounds} rounds")
     result = _cut(nodes)
-    nodes.unpersist()
+    kept.unpersist()
+    e.unpersist()
     return result.select("id", "rank")
 
 

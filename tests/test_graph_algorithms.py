@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
 from docgraph.operators import graph_algorithms as GA
 
@@ -63,6 +64,23 @@ def test_pagerank_matches_power_iteration(spark):
     assert max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in vs) < 1e-6
 
 
+@pytest.mark.parametrize("algorithm", [GA.pagerank])
+def test_rounds_do_not_move_edges(spark, monkeypatch, algorithm):
+    vertices, e, _ = _graph(spark, [(f"n{a}", f"n{b}") for a, b in itertools.permutations(range(6), 2)])
+    kept, keep = {}, GA._in_place
+
+    def noting(df, key, partitions):
+        kept.setdefault(key, df)
+        return keep(df, key, partitions)
+
+    monkeypatch.setattr(GA, "_in_place", noting)
+    algorithm(vertices, e)
+    edges, values = keep(kept["src"], "src", 2), keep(kept["id"].withColumnRenamed("id", "src"), "src", 2)
+    assert edges.count() == 30 and values.count() == 6
+    plan = edges.join(values.hint("merge"), "src")._jdf.queryExecution().executedPlan().toString()
+    assert "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_triangles_match_brute_force(spark):
     rng = random.Random(4)
     edges = [(f"n{rng.randint(0, 12)}", f"n{rng.randint(0, 12)}") for _ in range(45)]
