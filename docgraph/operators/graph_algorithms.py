@@ -199,8 +199,9 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -
     """
     adj = _cut(undirected_simple(edges))
     parts = _partitions(adj)
-    adj = _cut(_by_key(adj, "src", parts))
-    labels = _cut(_by_key(vertices.select("id", F.col("id").alias("label")).distinct(), "id", parts))
+    adj = _in_place(adj, "src", parts)
+    adj.count()  # how rows are partitioned is known once they are there
+    labels = kept = _in_place(_cut(vertices.select("id", F.col("id").alias("label")).distinct()), "id", parts)
     for round_no in range(1, rounds + 1):
         counted = (adj.join(labels.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id"), "label").agg(F.count(F.lit(1)).alias("n")))
@@ -208,13 +209,13 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -
             F.min_by("label", F.struct((-F.col("n")).alias("n"), F.col("label").alias("l"))).alias("new"))
         updated = (labels.join(chosen, "id", "left")
                    .select("id", F.coalesce("new", "label").alias("label"), F.col("label").alias("old")))
-        updated = _by_key(updated, "id", parts)
-        updated = _cut(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
+        updated = _in_place(_cut(updated) if round_no % CHECKPOINT_EVERY == 0 else updated, "id", parts)
         changed = updated.agg(F.count(F.when(F.col("label") != F.col("old"), 1))).first()[0]
-        labels.unpersist()
-        labels = updated.drop("old")
+        kept.unpersist()
+        kept, labels = updated, updated.drop("old")
         if changed == 0:
             break
     result = _cut(labels)
-    labels.unpersist()
+    kept.unpersist()
+    adj.unpersist()
     return result.withColumnRenamed("label", "community")

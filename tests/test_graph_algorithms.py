@@ -64,7 +64,7 @@ def test_pagerank_matches_power_iteration(spark):
     assert max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in vs) < 1e-6
 
 
-@pytest.mark.parametrize("algorithm", [GA.pagerank])
+@pytest.mark.parametrize("algorithm", [GA.pagerank, GA.label_propagation])
 def test_rounds_do_not_move_edges(spark, monkeypatch, algorithm):
     vertices, e, _ = _graph(spark, [(f"n{a}", f"n{b}") for a, b in itertools.permutations(range(6), 2)])
     kept, keep = {}, GA._in_place
