@@ -14,6 +14,8 @@ from docgraph.session import checkpoint_root
 
 #: The edges of a busier vertex meet its value in several parts, each with about so many edges.
 EDGES_IN_PART = 1_000_000
+#: Edges of a partition where they are kept for many rounds.
+EDGES_IN_PARTITION = 100_000
 #: Parts are made larger if more vertices than this would be split.
 MOST_SPLIT = 10_000
 
@@ -32,6 +34,19 @@ class TwoSidedEdges:
             edges = edges.join(self._parts[end], end, "left").withColumn(
                 f"{end}_part", F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1))).cast("int")).drop("parts")
         self.edges = edges.checkpoint()
+        self._by_end = {"src": self.edges, "dst": self.edges}
+
+    def keep_in_place(self) -> None:
+        """Keep the edges partitioned by either end, so that only values move to them from now on."""
+        # A single partition would not count as partitioned by anything.
+        partitions = max(2, -(-self.edges.count() // EDGES_IN_PARTITION))
+        self._by_end = {end: self.edges.repartition(partitions, end, f"{end}_part").persist() for end in self._by_end}
+        for kept in self._by_end.values():
+            kept.count()  # how rows are partitioned is known once they are there
+
+    def release(self) -> None:
+        for kept in self._by_end.values():
+            kept.unpersist()
 
     def gather(self, values: DataFrame, end: str, *totals: Column, by: tuple[str, ...] = ()) -> DataFrame:
         """Totals for each vertex of the other end, over its edges with the ``value`` of ``end``."""
@@ -39,7 +54,7 @@ class TwoSidedEdges:
         spread = values.select(end, "value").join(self._parts[end], end, "left").select(
             end, "value", F.explode(F.sequence(F.lit(0), last)).alias(f"{end}_part"))
         other = "dst" if end == "src" else "src"
-        return self.edges.join(spread, [end, f"{end}_part"]).groupBy(other, *by).agg(*totals)
+        return self._by_end[end].join(spread, [end, f"{end}_part"]).groupBy(other, *by).agg(*totals)
 
 
 def edge_cores(edges: DataFrame, edges_in_part: int = EDGES_IN_PART) -> DataFrame:
@@ -51,6 +66,7 @@ def edge_cores(edges: DataFrame, edges_in_part: int = EDGES_IN_PART) -> DataFram
     then the cores.
     """
     sides = TwoSidedEdges(edges.select("src", "dst").distinct(), edges_in_part)
+    sides.keep_in_place()
 
     def bounded(values: DataFrame, end: str, other: str) -> DataFrame:
         # Neighbours are counted by value first, so a busy vertex has one row for each different value.
@@ -67,6 +83,7 @@ def edge_cores(edges: DataFrame, edges_in_part: int = EDGES_IN_PART) -> DataFram
         before, total = total, src.agg(F.sum("value")).first()[0]
         if total == before:
             break
+    sides.release()
     # An edge is in the cores that both its ends are in.
     ends = [values.select(end, F.col("value").alias(f"{end}_core")) for end, values in (("src", src), ("dst", dst))]
     return sides.edges.join(ends[0], "src").join(ends[1], "dst").select(
@@ -84,6 +101,7 @@ def fair_ratings(reviews: DataFrame, least: float = 1.0, greatest: float = 5.0,
     changes none by more.
     """
     sides, middle = TwoSidedEdges(reviews.select("src", "dst", "rating"), edges_in_part), (least + greatest) / 2
+    sides.keep_in_place()
     distance = F.avg(F.abs(F.col("rating") - F.col("value"))) / (greatest - least)
     fair = sides.edges.groupBy("dst").agg(F.avg("rating").alias("value")).checkpoint()
     change = None
@@ -93,4 +111,5 @@ def fair_ratings(reviews: DataFrame, least: float = 1.0, greatest: float = 5.0,
         new = sides.gather(trust, "src", weighted.alias("value")).checkpoint()
         moved = new.join(fair.withColumnRenamed("value", "old"), "dst").agg(F.max(F.abs(F.col("value") - F.col("old"))))
         fair, change = new, moved.first()[0] or 0.0
+    sides.release()
     return fair, trust

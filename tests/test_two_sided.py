@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from docgraph.operators.two_sided import edge_cores, fair_ratings
+from docgraph.operators.two_sided import TwoSidedEdges, edge_cores, fair_ratings
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,14 @@ def test_fair_ratings_satisfy_both_rules(spark, reviews, edges_in_part):
 def test_no_reviews_have_no_cores_and_no_ratings(spark):
     empty = spark.createDataFrame([], "src string, dst string, rating double")
     assert edge_cores(empty).isEmpty() and all(values.isEmpty() for values in fair_ratings(empty))
+
+
+def test_only_values_move_to_edges_kept_in_place(spark, reviews):
+    sides = TwoSidedEdges(spark.createDataFrame([r[:2] for r in reviews], "src string, dst string"))
+    sides.keep_in_place()
+    for end, other in (("src", "dst"), ("dst", "src")):
+        values = sides.edges.groupBy(end).agg(F.count("*").alias("value")).checkpoint().hint("merge")
+        plan = sides.gather(values, end, F.sum("value"))._jdf.queryExecution().executedPlan().toString()
+        # One shuffle for the values and one for the totals.
+        assert plan.count("ENSURE_REQUIREMENTS") <= 2 and f"hashpartitioning({other}" in plan
+    sides.release()
